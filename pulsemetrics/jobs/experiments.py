@@ -141,7 +141,7 @@ def aa_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     out = new_work_dir(spark, "aa_calibration")
     p_values.write.mode("overwrite").partitionBy("exp_name").parquet(f"{out}/p_values")
-    stored = spark.read.parquet(f"{out}/p_values")
+    stored = spark.read.schema(p_values.schema).parquet(f"{out}/p_values")
     bin_counts(stored, "p_value", P_VALUE_BINS, by=["exp_name"], constant="first").write.mode("overwrite").parquet(
         f"{out}/p_value_histogram"
     )

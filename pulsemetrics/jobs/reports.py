@@ -72,11 +72,13 @@ all_long AS (SELECT * FROM long UNION ALL SELECT event_date, 'events_all', value
 names AS (SELECT * FROM (VALUES {", ".join(f"({i}, '{m}')" for i, m in enumerate(reports.APP_REPORT_METRICS))}) t(position, metric))"""
 
 APP_REPORT_SQL = _LONG_METRICS + _EVENTS + f"""
-SELECT DATE '{_y}' AS report_date, n.metric,
-       max(CASE WHEN l.event_date = DATE '{_y}' THEN l.value END) AS value,
-       max(CASE WHEN l.event_date = DATE '{_y - dt.timedelta(days=1)}' THEN l.value END) AS day_ago,
-       max(CASE WHEN l.event_date = DATE '{_y - dt.timedelta(days=7)}' THEN l.value END) AS week_ago,
-       (value - day_ago) / NULLIF(day_ago, 0) AS change_day,
-       (value - week_ago) / NULLIF(week_ago, 0) AS change_week
+, picked AS (
+SELECT n.position, n.metric,
+       max(CASE WHEN l.event_date = DATE '{_y}' THEN l.value END) AS v0,
+       max(CASE WHEN l.event_date = DATE '{_y - dt.timedelta(days=1)}' THEN l.value END) AS v1,
+       max(CASE WHEN l.event_date = DATE '{_y - dt.timedelta(days=7)}' THEN l.value END) AS v7
 FROM names n LEFT JOIN all_long l ON l.metric = n.metric
-GROUP BY n.position, n.metric ORDER BY n.position"""
+GROUP BY n.position, n.metric)
+SELECT DATE '{_y}' AS report_date, metric, v0 AS value, v1 AS day_ago, v7 AS week_ago,
+       (v0 - v1) / NULLIF(v1, 0) AS change_day, (v0 - v7) / NULLIF(v7, 0) AS change_week
+FROM picked ORDER BY position"""

@@ -136,7 +136,8 @@ def read_outbox(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_slices(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SLICE_SCHEMA).parquet(path)
+    """The slice table at ``path``, whether stored as one file or partitioned by ``event_date``."""
+    return spark.read.schema(SLICE_SCHEMA).parquet(path).select(*SLICE_SCHEMA.fieldNames())
 
 
 def with_feed_checks(feed: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streaming quarter-hour buckets of both logs, emitted once each bucket has closed.
 
-Both logs are tagged and unioned, an event-time watermark bounds lateness, and exact
+Both logs are tagged and unioned, an event-time watermark on each bounds lateness, and exact
 distinct users come from a two-level aggregate: first per (bucket, log, user), then
 per bucket. State is held only for buckets still open; append mode emits a bucket once,
 after the watermark passes its end.
@@ -51,7 +51,9 @@ def bucket_stream(feed: DataFrame, messages: DataFrame, delay: str = "49 hours",
         F.lit(0).alias("like"),
         F.lit(0).alias("view"),
     )
-    events = f.unionByName(m).withWatermark("event_ts", delay)
+    # One watermark per log; Spark keeps the minimum, so a log that runs ahead never
+    # makes the other log's rows look late.
+    events = f.withWatermark("event_ts", delay).unionByName(m.withWatermark("event_ts", delay))
     per_user = events.groupBy(F.window("event_ts", f"{minutes} minutes").alias("bucket"), "log", "user_id").agg(
         F.sum(F.coalesce("like", F.lit(0))).alias("likes"),
         F.sum(F.coalesce("view", F.lit(0))).alias("views"),
