@@ -73,6 +73,25 @@ def user_messaging(messages: DataFrame) -> DataFrame:
     return joined.select(*USER_KEYS, "messages_sent", "users_received", "messages_received", "users_sent")
 
 
+def conform_metrics(
+    df: DataFrame,
+    counters: list[str],
+    order: list[str] | None = None,
+    rename: dict[str, str] | None = None,
+) -> DataFrame:
+    """Missing counters become 0 and every counter a ``bigint``; columns are renamed and ordered.
+
+    A counter column absent from ``df`` is added as 0.
+    """
+    out = df
+    for c in counters:
+        value = F.coalesce(F.col(c), F.lit(0)) if c in out.columns else F.lit(0)
+        out = out.withColumn(c, value.cast("long"))
+    if rename:
+        out = out.withColumnsRenamed(rename)
+    return out.select(*order) if order else out
+
+
 def user_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Feed and messenger counters per (date, user, OS, gender, age); absent sides are 0.
 
@@ -83,12 +102,11 @@ def user_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     cond = reduce(lambda a, b: a & b, [F.col(f"f.{k}").eqNullSafe(F.col(f"m.{k}")) for k in USER_KEYS])
     joined = f.join(m, cond, "full")
     keys = [F.coalesce(F.col(f"f.{k}"), F.col(f"m.{k}")).alias(k) for k in USER_KEYS]
-    feed_counts = [F.coalesce(F.col(f"f.{c}"), F.lit(0)).cast("long").alias(c) for c in ["views", "likes"]]
-    msg_counts = [
-        F.coalesce(F.col(f"m.{c}"), F.lit(0)).cast("long").alias(c)
-        for c in ["messages_sent", "messages_received", "users_sent", "users_received"]
+    values = [F.col(f"f.{c}").alias(c) for c in ["views", "likes"]] + [
+        F.col(f"m.{c}").alias(c) for c in ["messages_sent", "messages_received", "users_sent", "users_received"]
     ]
-    return joined.select(*keys, *feed_counts, *msg_counts)
+    order = [*USER_KEYS, "views", "likes", "messages_sent", "messages_received", "users_sent", "users_received"]
+    return conform_metrics(joined.select(*keys, *values), COUNTERS, order)
 
 
 def dimension_slices(activity: DataFrame, dims: list[str] | None = None) -> DataFrame:

@@ -105,6 +105,21 @@ def bind_messages(df: DataFrame) -> DataFrame:
     return _select_schema(df, MESSAGE_SCHEMA)
 
 
+def load_actions(df: DataFrame, kind: str, column_map: dict[str, str] | None = None) -> DataFrame:
+    """Binds any DataFrame as the ``'feed'`` or ``'message'`` log.
+
+    ``column_map`` renames source columns to the log's names first, e.g.
+    ``{"event_time": "time", "uid": "user_id"}``; the result has the declared types.
+    """
+    if column_map:
+        df = df.withColumnsRenamed(column_map)
+    if kind == "feed":
+        return bind_feed(df)
+    if kind == "message":
+        return bind_messages(df)
+    raise ValueError("kind must be 'feed' or 'message'")
+
+
 def read_feed_actions(spark: SparkSession, path: str) -> DataFrame:
     """The feed log at ``path`` (Parquet file or folder) with the declared schema."""
     return spark.read.schema(FEED_SCHEMA).parquet(path)

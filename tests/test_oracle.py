@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pulsemetrics.jobs import alerts, experiments, kpis, logs, reports, slices
+from pulsemetrics.jobs import alerts, experiments, kpis, logs, quality, reports, slices
 from tests.conftest import assert_same_rows, duck
 
 PAIRS = [
@@ -60,6 +60,8 @@ PAIRS = [
     (experiments.compare_sensitivity, experiments.SENSITIVITY_SQL),
     (experiments.ab_report, experiments.AB_REPORT_SQL),
     (experiments.histogram, experiments.CTR_HISTOGRAM_SQL),
+    (quality.landing_delay_profile, quality.LANDING_PROFILE_SQL),
+    (quality.slice_reconciliation, quality.SLICE_RECONCILIATION_SQL),
 ]
 
 

@@ -245,3 +245,38 @@ def test_buckets_need_both_logs_and_label_edges(spark):
 def test_gender_labels(spark, gender, label):
     df = spark.createDataFrame([(1, gender)], "user_id long, gender int")
     assert activity.decode_gender(df).collect()[0]["gender_label"] == label
+
+
+def test_load_actions_maps_columns_and_spellings(spark):
+    from pulsemetrics.sources.logs import load_actions
+
+    raw = spark.createDataFrame(
+        [(1, 2, "2024-01-01 10:00:00", "2024-01-01 10:00:05", 0, 20, "iOS", "ads")],
+        "uid long, reciever_id long, event_time string, received_at string, gender int, age int, os string, source string",
+    )
+    bound = load_actions(raw, "message", {"uid": "user_id", "event_time": "time"})
+    row = bound.collect()[0]
+    assert bound.columns[:3] == ["user_id", "receiver_id", "time"]
+    assert row["receiver_id"] == 2 and row["time"] == dt.datetime(2024, 1, 1, 10, 0)
+    with pytest.raises(ValueError):
+        load_actions(raw, "clicks")
+
+
+def test_conform_metrics_fills_casts_and_orders(spark):
+    df = spark.createDataFrame([(1, None), (2, 3)], "k int, a int")
+    got = slices.conform_metrics(df, ["a", "b"], ["k", "b", "a"]).orderBy("k").collect()
+    assert [tuple(r) for r in got] == [(1, 0, 0), (2, 0, 3)]
+
+
+def test_midnight_run_sees_the_week_old_baseline_of_the_last_bucket(spark):
+    from pulsemetrics.plans.alerts import anomaly_alerts
+
+    rows, msgs = [], []
+    for day, users in [(13, 4), (19, 4), (20, 1)]:
+        for u in range(users):
+            rows.append((u, "view", f"2024-03-{day:02d} 23:50:00"))
+        msgs.append((100, 101, f"2024-03-{day:02d} 23:47:00"))
+    got = anomaly_alerts(feed_rows(spark, rows), message_rows(spark, msgs), "2024-03-21 00:00:00").collect()
+    by_metric = {r["metric"]: r for r in got}
+    assert by_metric["users_feed"]["ts"] == dt.datetime(2024, 3, 20, 23, 45)
+    assert by_metric["users_feed"]["direction"] == "down" and math.isclose(by_metric["users_feed"]["diff_week"], -0.75)
