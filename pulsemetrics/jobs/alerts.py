@@ -10,7 +10,7 @@ from pulsemetrics.functions.columns import parse_day
 from pulsemetrics.jobs import common
 from pulsemetrics.operators import buckets, filters, seasonal, series
 from pulsemetrics.plans import alerts
-from pulsemetrics.session import new_work_dir
+from pulsemetrics.session import materialize, new_work_dir
 from pulsemetrics.sinks.outbox import publish
 from pulsemetrics.sources.logs import OUTBOX_SCHEMA, table_path
 
@@ -54,9 +54,9 @@ def seeded_outbox(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 def anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert job run: judge the latest closed bucket, publish new alerts, return the alert rows."""
-    found = alerts.anomaly_alerts(
-        common.feed(spark, tables_dir), common.messages(spark, tables_dir), common.ALERT_AS_OF, THRESHOLD
-    ).checkpoint(eager=True)
+    found = materialize(
+        alerts.anomaly_alerts(common.feed(spark, tables_dir), common.messages(spark, tables_dir), common.ALERT_AS_OF, THRESHOLD)
+    )
     publish(alerts.alert_messages(found), seeded_outbox(spark, tables_dir, "alerts"))
     return found
 

@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from pulsemetrics.functions import formatting
 from pulsemetrics.jobs import common
@@ -129,17 +128,17 @@ SELECT CAST(time AS DATE) AS event_date,
 FROM {_ACTIVITY} WHERE {where} GROUP BY 1"""
 
 
-def _between(lo, hi) -> str:
+def time_between(lo, hi) -> str:
     return f"time >= TIMESTAMP '{lo}' AND time < TIMESTAMP '{hi}'"
 
 
 FIRST_SEEN_SQL = f"""
 SELECT user_id, CAST(min(time) AS DATE) AS start_date
-FROM {_ACTIVITY} WHERE {_between(_lo100, _hi100)} GROUP BY user_id"""
+FROM {_ACTIVITY} WHERE {time_between(_lo100, _hi100)} GROUP BY user_id"""
 
 FIRST_DAY_ACTIVITY_SQL = f"""
 WITH starts AS ({FIRST_SEEN_SQL}),
-days AS (SELECT DISTINCT CAST(time AS DATE) AS event_date, user_id, source FROM {_ACTIVITY} WHERE {_between(_lo8, _hi8)})
+days AS (SELECT DISTINCT CAST(time AS DATE) AS event_date, user_id, source FROM {_ACTIVITY} WHERE {time_between(_lo8, _hi8)})
 SELECT d.event_date, d.user_id, d.source FROM days d JOIN starts s ON d.user_id = s.user_id AND d.event_date = s.start_date"""
 
 NEW_USERS_BY_SOURCE_SQL = f"""
@@ -153,20 +152,20 @@ DAILY_MESSAGE_KPIS_SQL = message_kpis_sql()
 DAILY_PLATFORM_USERS_SQL = platform_sql()
 
 APP_DAILY_METRICS_SQL = f"""
-WITH f AS ({feed_kpis_sql(_between(_lo8, _hi8))}),
-m AS ({message_kpis_sql(_between(_lo8, _hi8))}),
+WITH f AS ({feed_kpis_sql(time_between(_lo8, _hi8))}),
+m AS ({message_kpis_sql(time_between(_lo8, _hi8))}),
 n AS ({NEW_USERS_BY_SOURCE_SQL}),
-u AS ({platform_sql(_between(_lo8, _hi8))})
+u AS ({platform_sql(time_between(_lo8, _hi8))})
 SELECT f.event_date, f.dau AS feed_dau, f.likes, f.views, f.events, f.posts, f.lpu, f.ctr,
        m.dau AS msg_dau, m.msgs, m.mpu, n.new_users, n.new_users_organic, n.new_users_ads,
        u.users, u.users_ios, u.users_android, CAST(f.events + m.msgs AS BIGINT) AS events_all
 FROM f JOIN m USING (event_date) JOIN n USING (event_date) JOIN u USING (event_date)"""
 
-_LONG_METRICS = f"""
-WITH f AS ({feed_kpis_sql(_between(_lo8, _hi8))}),
-m AS ({message_kpis_sql(_between(_lo8, _hi8))}),
+APP_METRICS_BY_DAY_CTE = f"""
+WITH f AS ({feed_kpis_sql(time_between(_lo8, _hi8))}),
+m AS ({message_kpis_sql(time_between(_lo8, _hi8))}),
 n AS ({NEW_USERS_BY_SOURCE_SQL}),
-u AS ({platform_sql(_between(_lo8, _hi8))}),
+u AS ({platform_sql(time_between(_lo8, _hi8))}),
 long AS (
   SELECT event_date, 'users' AS metric, CAST(users AS DOUBLE) AS value FROM u
   UNION ALL SELECT event_date, 'users_ios', CAST(users_ios AS DOUBLE) FROM u
@@ -179,7 +178,7 @@ long AS (
   UNION ALL SELECT event_date, 'mpu', mpu FROM m
 )"""
 
-PERIOD_CHANGE_SQL = _LONG_METRICS + """
+PERIOD_CHANGE_SQL = APP_METRICS_BY_DAY_CTE + """
 SELECT c.event_date, c.metric, c.value, d.value AS day_ago, w.value AS week_ago,
        (c.value - d.value) / NULLIF(d.value, 0) AS change_day,
        (c.value - w.value) / NULLIF(w.value, 0) AS change_week
@@ -199,7 +198,7 @@ SELECT u.event_date, coalesce(f.dau, 0) AS feed_dau, coalesce(f.likes, 0) AS lik
 FROM u LEFT JOIN f USING (event_date) LEFT JOIN m USING (event_date) LEFT JOIN n USING (event_date)"""
 
 LATEST_FEED_DAY_SQL = f"""
-WITH d AS ({feed_kpis_sql(_between(_lo7, _hi7))})
+WITH d AS ({feed_kpis_sql(time_between(_lo7, _hi7))})
 SELECT * FROM d WHERE event_date = (SELECT max(event_date) FROM d)"""
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsemetrics.functions.columns import parse_day
 from pulsemetrics.jobs import common
 from pulsemetrics.jobs.alerts import seeded_outbox
-from pulsemetrics.jobs.kpis import APP_DAILY_METRICS_SQL, _LONG_METRICS, _between, feed_kpis_sql, message_kpis_sql
+from pulsemetrics.jobs.kpis import APP_DAILY_METRICS_SQL, APP_METRICS_BY_DAY_CTE, time_between, feed_kpis_sql, message_kpis_sql
 from pulsemetrics.operators import filters
 from pulsemetrics.plans import reports
+from pulsemetrics.session import materialize
 from pulsemetrics.sinks.outbox import publish
 
 APP_REPORT_COLUMNS = ["report_date", "metric", "value", "day_ago", "week_ago", "change_day", "change_week"]
@@ -19,7 +20,7 @@ APP_REPORT_COLUMNS = ["report_date", "metric", "value", "day_ago", "week_ago", "
 
 def feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the morning feed report, publishes its text once per run day, returns the report row."""
-    report = reports.feed_report(common.feed(spark, tables_dir), common.REPORT_AS_OF).checkpoint(eager=True)
+    report = materialize(reports.feed_report(common.feed(spark, tables_dir), common.REPORT_AS_OF))
     publish(reports.report_messages(report, "feed_report", common.REPORT_AS_OF), seeded_outbox(spark, tables_dir, "feed_report"))
     return report
 
@@ -27,7 +28,7 @@ def feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def app_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the morning app report, publishes one text once per run day, returns the ten metric rows."""
     rows = reports.app_report(common.feed(spark, tables_dir), common.messages(spark, tables_dir), common.REPORT_AS_OF)
-    rows = rows.checkpoint(eager=True)
+    rows = materialize(rows)
     text = reports.app_report_text(rows)
     publish(reports.report_messages(text, "app_report", common.REPORT_AS_OF), seeded_outbox(spark, tables_dir, "app_report"))
     return rows.orderBy("position").select(*APP_REPORT_COLUMNS)
@@ -46,11 +47,11 @@ _lo8, _hi8 = filters.trailing_window(common.REPORT_AS_OF, 8)
 _y = parse_day(common.REPORT_AS_OF) - dt.timedelta(days=1)
 
 FEED_REPORT_VALUES_SQL = f"""
-WITH d AS ({feed_kpis_sql(_between(_lo7, _hi7))})
+WITH d AS ({feed_kpis_sql(time_between(_lo7, _hi7))})
 SELECT event_date AS report_date, dau, views, likes, ctr FROM d WHERE event_date = (SELECT max(event_date) FROM d)"""
 
 FEED_TREND_SQL = f"""
-WITH d AS ({feed_kpis_sql(_between(_lo7, _hi7))})
+WITH d AS ({feed_kpis_sql(time_between(_lo7, _hi7))})
 SELECT 'dau' AS metric, event_date, CAST(dau AS DOUBLE) AS value FROM d
 UNION ALL SELECT 'views', event_date, CAST(views AS DOUBLE) FROM d
 UNION ALL SELECT 'likes', event_date, CAST(likes AS DOUBLE) FROM d
@@ -64,14 +65,14 @@ APP_TREND_SQL = f"WITH a AS ({APP_DAILY_METRICS_SQL})\n" + "\nUNION ALL ".join(
 )
 
 _EVENTS = f"""
-, fe AS ({feed_kpis_sql(_between(_lo8, _hi8))}), me AS ({message_kpis_sql(_between(_lo8, _hi8))}),
+, fe AS ({feed_kpis_sql(time_between(_lo8, _hi8))}), me AS ({message_kpis_sql(time_between(_lo8, _hi8))}),
 ev AS (SELECT coalesce(fe.event_date, me.event_date) AS event_date,
               CAST(coalesce(fe.likes, 0) + coalesce(fe.views, 0) + coalesce(me.msgs, 0) AS DOUBLE) AS value
        FROM fe FULL OUTER JOIN me USING (event_date)),
 all_long AS (SELECT * FROM long UNION ALL SELECT event_date, 'events_all', value FROM ev),
 names AS (SELECT * FROM (VALUES {", ".join(f"({i}, '{m}')" for i, m in enumerate(reports.APP_REPORT_METRICS))}) t(position, metric))"""
 
-APP_REPORT_SQL = _LONG_METRICS + _EVENTS + f"""
+APP_REPORT_SQL = APP_METRICS_BY_DAY_CTE + _EVENTS + f"""
 , picked AS (
 SELECT n.position, n.metric,
        max(CASE WHEN l.event_date = DATE '{_y}' THEN l.value END) AS v0,

@@ -50,18 +50,16 @@ def message_daily_kpis(messages: DataFrame) -> DataFrame:
     return daily.select("event_date", "dau", "msgs", ratio("msgs", "dau").alias("mpu"))
 
 
-def dau_by_platform(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per date across both logs: ``users``, ``users_ios`` and ``users_android``.
-
-    A user seen on both platforms counts on each; one seen only with a NULL OS counts
-    in ``users`` only. Rows are first reduced to one flag row per user-day, so no
-    multi-distinct expansion is needed.
-    """
+def user_day_platforms(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row per user and date across both logs, flagged ``ios`` / ``android`` when seen there."""
     stacked = union_activity(feed, messages, ["user_id", "time", "os"])
-    per_user = stacked.groupBy(event_date("time").alias("event_date"), "user_id").agg(
+    return stacked.groupBy(event_date("time").alias("event_date"), "user_id").agg(
         F.bool_or(F.col("os") == "iOS").alias("ios"),
         F.bool_or(F.col("os") == "Android").alias("android"),
     )
+
+
+def platform_counts(per_user: DataFrame) -> DataFrame:
     return per_user.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("users"),
         F.count_if("ios").alias("users_ios"),
@@ -69,6 +67,16 @@ def dau_by_platform(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def dau_by_platform(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per date across both logs: ``users``, ``users_ios`` and ``users_android``.
+
+    A user seen on both platforms counts on each; one seen only with a NULL OS counts
+    in ``users`` only. Rows are first reduced to one flag row per user-day, so no
+    multi-distinct expansion is needed.
+    """
+    return platform_counts(user_day_platforms(feed, messages))
+
+
 def first_seen(feed: DataFrame, messages: DataFrame, as_of, lookback: int = 100) -> DataFrame:
     """Per user, ``start_date``: the earliest active date within ``[D - lookback, D)``.
 
@@ -150,12 +158,12 @@ def daily_kpi_history(feed: DataFrame, messages: DataFrame) -> DataFrame:
     A log without rows on a date gives 0 counts and NULL ratios. ``new_users`` counts
     users whose earliest date in either log, over the whole input, is that date.
     """
-    users = dau_by_platform(feed, messages)
+    per_user = user_day_platforms(feed, messages)
+    users = platform_counts(per_user)
     f = feed_daily_kpis(feed).withColumnRenamed("dau", "feed_dau")
     m = message_daily_kpis(messages).withColumnRenamed("dau", "msg_dau")
-    starts = union_activity(feed, messages, ["user_id", "time"]).groupBy("user_id").agg(
-        F.to_date(F.min("time")).alias("event_date")
-    )
+    # First dates come from the same user-day table, so its shuffle is reused.
+    starts = per_user.groupBy("user_id").agg(F.min("event_date").alias("event_date"))
     new = starts.groupBy("event_date").agg(F.count(F.lit(1)).alias("new_users"))
     out = users.join(f, "event_date", "left").join(m, "event_date", "left").join(new, "event_date", "left")
     zero = ["feed_dau", "likes", "views", "posts", "msg_dau", "msgs", "new_users"]

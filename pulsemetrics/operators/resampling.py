@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemetrics.functions.hashing import poisson1_weight
+from pulsemetrics.session import materialize
 
 # Hash-prefix buckets used to number the units of a stratum 0..N-1 without a global sort.
 INDEX_BUCKETS = 1024
@@ -124,7 +125,8 @@ def sample_groups(
     Returns ``(*strata, replicate, <unit columns>)``. The same seed gives the same rows on
     any partitioning. The cost follows ``replicates * size``, not ``replicates * units``.
     """
-    indexed = dense_index(units, strata, unit_col)
+    # Numbered once: the group sizes and the draws below both read this table.
+    indexed = materialize(dense_index(units, strata, unit_col))
     sizes = indexed.groupBy(*strata).agg(F.count(F.lit(1)).alias("n"))
     picks = sample_indices(sizes, strata, size, replicates, seed)
     return picks.join(indexed, [*strata, "idx"]).drop("idx")

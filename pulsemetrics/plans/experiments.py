@@ -16,6 +16,7 @@ from pulsemetrics.operators.experiments import (
 )
 from pulsemetrics.operators.resampling import poisson_bootstrap, sample_groups
 from pulsemetrics.operators.seasonal import unpivot_metrics
+from pulsemetrics.session import materialize
 from pulsemetrics.operators.series import histogram
 from pulsemetrics.operators.ttests import TEST_COLUMNS, student_ttest, welch_ttest
 
@@ -154,7 +155,7 @@ def aa_calibration(
     one job.
     """
     aa = plans_of_kind(plans, "aa")
-    units = units_with_plan(feed, aa)
+    units = materialize(units_with_plan(feed, aa))
     sizes = units.groupBy("exp_name").agg(
         F.count_if(F.col("exp_group") == F.col("group_a")).alias("n_a_users"),
         F.count_if(F.col("exp_group") == F.col("group_b")).alias("n_b_users"),

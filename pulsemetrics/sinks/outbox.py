@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pulsemetrics.session import materialize
 from pulsemetrics.sources.logs import OUTBOX_SCHEMA, read_outbox
 
 OUTBOX_KEY = ["kind", "period", "metric"]
@@ -42,6 +43,6 @@ def publish(candidates: DataFrame, outbox_path: str, sent_at: Column | None = No
         outbox = spark.createDataFrame([], OUTBOX_SCHEMA)
     stamp = sent_at if sent_at is not None else F.localtimestamp()
     fresh = unsent(candidates, outbox).withColumn("sent_at", stamp.cast("timestamp_ntz"))
-    fresh = fresh.checkpoint(eager=True)
+    fresh = materialize(fresh)
     fresh.select(*OUTBOX_SCHEMA.fieldNames()).write.mode("append").parquet(outbox_path)
     return fresh.select(*OUTBOX_KEY, "text")

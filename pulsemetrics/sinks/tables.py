@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from pulsemetrics.session import materialize
+
 
 def table_exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     try:
@@ -49,7 +51,7 @@ def replace_days(
     """
     spark = days_frame.sparkSession
     wanted = {d.isoformat() for d in days}
-    staged = days_frame.checkpoint(eager=True)
+    staged = materialize(days_frame)
     present = {r[0].isoformat() for r in staged.select(partition_col).distinct().collect()}
     extra = present - wanted
     if extra:

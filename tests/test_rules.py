@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsemetrics.functions import formatting, hashing
-from pulsemetrics.functions.stats import student_columns, welch_columns
 from pulsemetrics.operators import activity, buckets, experiments, filters, kpis, seasonal, series, slices, ttests
 from tests.helpers import feed_rows, message_rows
 
@@ -67,7 +66,6 @@ def test_t_tests_null_for_tiny_or_constant_groups(spark):
     assert one["n_a"] == 1 and one["t"] is None and one["p_value"] is None
     flat = ttests.student_ttest(df, "v", 2, 3).collect()[0]
     assert flat["t"] is None and flat["p_value"] is None and flat["dof"] == 2
-    assert student_columns and welch_columns
 
 
 def test_assign_groups_known_ids(spark):
