@@ -18,7 +18,7 @@ from pulsemetrics.functions.hashing import assign_group
 
 UNIT_COLUMNS = ["exp_name", "exp_group", "user_id", "likes", "views", "ctr"]
 
-# Largest plan-day table broadcast to the log scan; beyond it the join shuffles.
+# Largest plan-day table broadcast to the log scan; beyond it user-days are joined by shuffle.
 PLAN_DAYS_BROADCAST_LIMIT = 100_000
 
 
@@ -52,15 +52,27 @@ def experiment_units(feed: DataFrame, plans: DataFrame) -> DataFrame:
             [], "exp_name string, exp_group int, user_id bigint, likes bigint, views bigint, ctr double"
         )
     scoped = feed.where(in_time_range("time", midnight(lo), midnight(hi + dt.timedelta(days=1))))
+    rows = scoped.select("user_id", "action", "exp_group", event_date("time").alias("event_date"))
     days = plan_days(plans)
     if n_days <= PLAN_DAYS_BROADCAST_LIMIT:
-        days = F.broadcast(days)
-    rows = scoped.select("user_id", "action", "exp_group", event_date("time").alias("event_date"))
-    joined = rows.join(days, ["exp_group", "event_date"], "inner")
-    agg = joined.groupBy("exp_name", "exp_group", "user_id").agg(
-        F.count_if(is_like()).alias("likes"),
-        F.count_if(is_view()).alias("views"),
-    )
+        # The plan days fit in memory: each task joins its raw rows map-side, then one aggregate.
+        joined = rows.join(F.broadcast(days), ["exp_group", "event_date"], "inner")
+        agg = joined.groupBy("exp_name", "exp_group", "user_id").agg(
+            F.count_if(is_like()).alias("likes"),
+            F.count_if(is_view()).alias("views"),
+        )
+    else:
+        # Too many plan days to broadcast: reduce raw rows to user-days first, so the
+        # shuffle join on (group, date) carries one row per user-day, not every event.
+        user_days = rows.groupBy("exp_group", "event_date", "user_id").agg(
+            F.count_if(is_like()).alias("likes"),
+            F.count_if(is_view()).alias("views"),
+        )
+        joined = user_days.join(days, ["exp_group", "event_date"], "inner")
+        agg = joined.groupBy("exp_name", "exp_group", "user_id").agg(
+            F.sum("likes").cast("long").alias("likes"),
+            F.sum("views").cast("long").alias("views"),
+        )
     return agg.withColumn("ctr", ratio("likes", "views")).select(*UNIT_COLUMNS)
 
 

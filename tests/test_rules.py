@@ -278,3 +278,25 @@ def test_midnight_run_sees_the_week_old_baseline_of_the_last_bucket(spark):
     by_metric = {r["metric"]: r for r in got}
     assert by_metric["users_feed"]["ts"] == dt.datetime(2024, 3, 20, 23, 45)
     assert by_metric["users_feed"]["direction"] == "down" and math.isclose(by_metric["users_feed"]["diff_week"], -0.75)
+
+
+def test_experiment_units_same_with_and_without_broadcast(spark, monkeypatch):
+    feed = feed_rows(
+        spark,
+        [
+            (1, "like", "2024-03-04 10:00:00", "iOS", 0, 30, "ads", 1),
+            (1, "like", "2024-03-04 10:00:00", "iOS", 0, 30, "ads", 1),
+            (1, "view", "2024-03-05 10:00:00", "iOS", 0, 30, "ads", 1),
+            (2, "view", "2024-03-06 10:00:00", "iOS", 0, 30, "ads", 2),
+            (3, "view", "2024-03-06 10:00:00", "iOS", 0, 30, "ads", 3),
+        ],
+    )
+    plans = spark.createDataFrame(
+        [("a", "ab", "s", 5, dt.date(2024, 3, 4), dt.date(2024, 3, 10), 1, 2), ("b", "ab", "s", 5, dt.date(2024, 3, 5), dt.date(2024, 3, 6), 1, 3)],
+        "exp_name string, kind string, salt string, n_groups int, start_date date, end_date date, group_a int, group_b int",
+    )
+    small = sorted(tuple(r) for r in experiments.experiment_units(feed, plans).collect())
+    monkeypatch.setattr(experiments, "PLAN_DAYS_BROADCAST_LIMIT", 0)
+    large = sorted(tuple(r) for r in experiments.experiment_units(feed, plans).collect())
+    assert small == large
+    assert ("a", 1, 1, 2, 1, 2.0) in small and ("b", 1, 1, 0, 1, 0.0) in small
