@@ -80,6 +80,27 @@ def in_time_range(time: str | Column, lo: dt.datetime | None, hi: dt.datetime |
     return cond
 
 
+# A log stored partitioned by day carries this column, equal to the date of ``time``.
+PARTITION_DATE = "event_date"
+
+
+def within(log, lo: dt.datetime | None, hi: dt.datetime | None):
+    """Rows of ``log`` with ``lo <= time < hi``.
+
+    When the log is stored partitioned by ``event_date`` (the date of ``time``), the same
+    bounds are also put on that column, so whole date partitions are pruned before any
+    file is opened; inside the kept partitions the ``time`` bounds reach the Parquet
+    row-group filters.
+    """
+    out = log.where(in_time_range("time", lo, hi))
+    if PARTITION_DATE in log.columns:
+        if lo is not None:
+            out = out.where(F.col(PARTITION_DATE) >= date_lit(lo))
+        if hi is not None:
+            out = out.where(F.col(PARTITION_DATE) <= date_lit(hi))
+    return out
+
+
 def event_date(time: str | Column = "time") -> Column:
     return F.to_date(col(time))
 

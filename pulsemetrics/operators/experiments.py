@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemetrics.functions.columns import event_date, in_time_range, is_like, is_view, midnight, ratio
+from pulsemetrics.functions.columns import event_date, is_like, is_view, midnight, ratio, within
 from pulsemetrics.functions.hashing import assign_group
 
 UNIT_COLUMNS = ["exp_name", "exp_group", "user_id", "likes", "views", "ctr"]
@@ -51,7 +51,7 @@ def experiment_units(feed: DataFrame, plans: DataFrame) -> DataFrame:
         return feed.sparkSession.createDataFrame(
             [], "exp_name string, exp_group int, user_id bigint, likes bigint, views bigint, ctr double"
         )
-    scoped = feed.where(in_time_range("time", midnight(lo), midnight(hi + dt.timedelta(days=1))))
+    scoped = within(feed, midnight(lo), midnight(hi + dt.timedelta(days=1)))
     rows = scoped.select("user_id", "action", "exp_group", event_date("time").alias("event_date"))
     days = plan_days(plans)
     if n_days <= PLAN_DAYS_BROADCAST_LIMIT:

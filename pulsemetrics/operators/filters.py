@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemetrics.functions.columns import floor_bucket, in_time_range, midnight, parse_day, parse_moment
+from pulsemetrics.functions.columns import floor_bucket, midnight, parse_day, parse_moment, within
 
 
 def trailing_window(as_of, days: int) -> tuple[dt.datetime, dt.datetime]:
@@ -24,7 +24,7 @@ def trailing_window(as_of, days: int) -> tuple[dt.datetime, dt.datetime]:
 def trailing_days(log: DataFrame, as_of, days: int) -> DataFrame:
     """Rows of the ``days`` whole days before the date of ``as_of``; midnight of that date is excluded."""
     lo, hi = trailing_window(as_of, days)
-    return log.where(in_time_range("time", lo, hi))
+    return within(log, lo, hi)
 
 
 def closed_window(as_of, days: int = 8, minutes: int = 15) -> tuple[dt.datetime, dt.datetime]:
@@ -36,14 +36,14 @@ def closed_window(as_of, days: int = 8, minutes: int = 15) -> tuple[dt.datetime,
 def closed_buckets(log: DataFrame, as_of, days: int = 8, minutes: int = 15) -> DataFrame:
     """Rows of the alert scan: whole days of history, excluding the bucket containing ``as_of``."""
     lo, hi = closed_window(as_of, days, minutes)
-    return log.where(in_time_range("time", lo, hi))
+    return within(log, lo, hi)
 
 
 def experiment_window(feed: DataFrame, start, end, groups: Iterable[int] | None = None) -> DataFrame:
     """Feed rows dated ``start`` to ``end`` inclusive, optionally only the listed groups."""
     lo = midnight(parse_day(start))
     hi = midnight(parse_day(end) + dt.timedelta(days=1))
-    out = feed.where(in_time_range("time", lo, hi))
+    out = within(feed, lo, hi)
     if groups is not None:
         out = out.where(F.col("exp_group").isin([int(g) for g in groups]))
     return out

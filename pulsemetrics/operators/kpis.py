@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemetrics.functions.columns import event_date, in_time_range, is_like, is_view, ratio
+from pulsemetrics.functions.columns import event_date, is_like, is_view, ratio, within
 from pulsemetrics.operators.activity import union_activity
 from pulsemetrics.operators.filters import trailing_days, trailing_window
 
@@ -85,7 +85,7 @@ def first_seen(feed: DataFrame, messages: DataFrame, as_of, lookback: int = 100)
     """
     lo, hi = trailing_window(as_of, lookback)
     stacked = union_activity(
-        feed.where(in_time_range("time", lo, hi)), messages.where(in_time_range("time", lo, hi)), ["user_id", "time"]
+        within(feed, lo, hi), within(messages, lo, hi), ["user_id", "time"]
     )
     return stacked.groupBy("user_id").agg(F.to_date(F.min("time")).alias("start_date"))
 

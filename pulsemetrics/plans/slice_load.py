@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemetrics.functions.columns import in_time_range, midnight, parse_day
+from pulsemetrics.functions.columns import midnight, parse_day, within
 from pulsemetrics.operators.slices import dimension_slices, user_activity
 from pulsemetrics.sinks.tables import create_table_if_missing, replace_days
 from pulsemetrics.sources.logs import SLICE_SCHEMA, read_slices
@@ -26,8 +26,8 @@ def day_range(start, end) -> list[dt.date]:
 def slices_for_days(feed: DataFrame, messages: DataFrame, days: list[dt.date]) -> DataFrame:
     """The slice rows of ``days`` over both logs, reading only those days' rows."""
     lo, hi = midnight(min(days)), midnight(max(days) + dt.timedelta(days=1))
-    f = feed.where(in_time_range("time", lo, hi))
-    m = messages.where(in_time_range("time", lo, hi))
+    f = within(feed, lo, hi)
+    m = within(messages, lo, hi)
     wanted = [F.lit(d.isoformat()).cast("date") for d in days]
     return dimension_slices(user_activity(f, m)).where(F.col("event_date").isin(*wanted))
 

@@ -232,3 +232,19 @@ def test_experiment_units_respect_plan_dates_and_groups(spark):
     assert (got[4]["likes"], got[4]["views"], got[4]["ctr"]) == (0, 0, None)
     control = experiments.control_ratios(feed, plans).collect()[0]
     assert control["control_ctr"] == 1.0
+
+
+def test_windows_prune_date_partitions_of_a_partitioned_log(spark):
+    from pulsemetrics.operators import filters
+    from pulsemetrics.sources.logs import read_feed_actions
+
+    feed = feed_rows(
+        spark,
+        [(1, "view", "2024-01-20 10:00:00"), (2, "view", "2024-01-22 00:00:00"), (3, "like", "2024-01-28 23:59:59"), (4, "view", "2024-01-29 00:00:00")],
+    )
+    path = _fresh("partitioned") + "/feed"
+    feed.withColumn("event_date", F.to_date("time")).write.partitionBy("event_date").parquet(path)
+    window = filters.trailing_days(read_feed_actions(spark, path), "2024-01-29 11:00:00", 7)
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert sorted(r["user_id"] for r in window.collect()) == [2, 3]
