@@ -97,13 +97,9 @@ BOTH_LOG_BUCKETS_SQL = buckets_sql()
 BUCKETS_IN_TIME_ORDER_SQL = BOTH_LOG_BUCKETS_SQL + "\nORDER BY ts"
 
 
-def long_buckets_sql(buckets: str) -> str:
-    parts = [f"SELECT ts, '{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM b" for m in buckets_metrics()]
-    return f"WITH b AS ({buckets}), s AS (" + " UNION ALL ".join(parts) + ")"
-
-
-def buckets_metrics() -> list[str]:
-    return list(buckets.ALERT_METRICS)
+def long_buckets_sql(bucket_query: str) -> str:
+    parts = [f"SELECT ts, '{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM b" for m in buckets.ALERT_METRICS]
+    return f"WITH b AS ({bucket_query}), s AS (" + " UNION ALL ".join(parts) + ")"
 
 
 def _deviation_sql(cur: str, base: str) -> str:
@@ -113,9 +109,9 @@ def _deviation_sql(cur: str, base: str) -> str:
     )
 
 
-def scored_sql(buckets: str, threshold: float = THRESHOLD) -> str:
+def scored_sql(bucket_query: str, threshold: float = THRESHOLD) -> str:
     dd, dw = _deviation_sql("s.value", "d.value"), _deviation_sql("s.value", "w.value")
-    return long_buckets_sql(buckets) + f"""
+    return long_buckets_sql(bucket_query) + f"""
 SELECT s.ts, s.metric, s.value AS current_value, d.value AS day_ago, w.value AS week_ago,
        {dd} AS diff_day, {dw} AS diff_week,
        coalesce(NOT (least(d.value, w.value) <= s.value AND s.value <= greatest(d.value, w.value))
