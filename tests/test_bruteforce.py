@@ -133,3 +133,60 @@ def test_histogram_equals_python_binning(spark, bins):
     for v in values:
         want[min(int(math.floor((v - lo) / width)) + 1, bins) - 1] += 1
     assert got == want
+
+
+def test_aa_resampling_is_calibrated(spark):
+    from pulsemetrics.plans.experiments import false_positive_rate
+
+    n, size, reps = 400, 40, 1000
+    golden = (math.sqrt(5) - 1) / 2
+    rows = [(2, i, (i * golden) % 1.0) for i in range(n)] + [(3, 10_000 + i, ((i + 0.5) * golden * golden) % 1.0) for i in range(n)]
+    units = spark.createDataFrame(rows, "exp_group int, user_id long, ctr double")
+    sample = resampling.sample_groups(units, ["exp_group"], size, reps, seed=2024)
+    p_values = ttests.student_ttest(sample, "ctr", 2, 3, by=["replicate"])
+    rate = false_positive_rate(p_values, 0.05).collect()[0]
+    assert rate["replicates"] == reps
+    assert 3.0 <= rate["rate"] <= 7.0
+    tenths = [r["count"] for r in series.histogram(p_values.select("p_value").union(
+        spark.createDataFrame([(0.0,), (1.0,)], "p_value double")), "p_value", 10, constant="first").orderBy("bin").collect()]
+    assert all(0.07 * reps <= c <= 0.13 * reps + 2 for c in tenths)
+
+
+def _rule(cur, day, week, threshold=0.25):
+    def dev(c, b):
+        if c is None or b is None or (c == 0 and b == 0):
+            return None
+        return c / b - 1 if c <= b else b / c - 1
+
+    dd, dw = dev(cur, day), dev(cur, week)
+    if day is None or week is None:
+        return dd, dw, False
+    if min(day, week) <= cur <= max(day, week):
+        return dd, dw, False
+    alert = dd is not None and dw is not None and abs(dd) >= threshold and abs(dw) >= threshold
+    return dd, dw, alert
+
+
+def test_anomaly_rule_equals_python_on_generated_cases(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from pulsemetrics.operators.seasonal import score_anomalies
+
+    value = st.one_of(st.none(), st.sampled_from([0.0, 1.0, 3.0, 4.0, 75.0, 100.0]), st.integers(0, 500).map(float))
+    cases = []
+
+    @settings(max_examples=300, deadline=None, database=None)
+    @given(st.integers(0, 500).map(float), value, value)
+    def collect(cur, day, week):
+        cases.append((cur, day, week))
+
+    collect()
+    df = spark.createDataFrame([(i, *c) for i, c in enumerate(cases)], "i int, value double, day_ago double, week_ago double")
+    got = {r["i"]: r for r in score_anomalies(df, 0.25).collect()}
+    for i, (cur, day, week) in enumerate(cases):
+        dd, dw, alert = _rule(cur, day, week)
+        r = got[i]
+        for want, have in [(dd, r["diff_day"]), (dw, r["diff_week"])]:
+            assert (want is None and have is None) or math.isclose(want, have, rel_tol=1e-12, abs_tol=1e-15), (cur, day, week, r)
+        assert r["is_alert"] is alert, (cur, day, week, r)
