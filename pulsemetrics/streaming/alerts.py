@@ -4,7 +4,8 @@ Each micro-batch of closed buckets is handled in ``foreachBatch``:
 
 1. the buckets are written to the history table under their batch id, replacing
    whatever an earlier attempt of the same batch wrote (idempotent on replay);
-2. the new buckets are scored against the day- and week-old buckets of the history;
+2. the new buckets are scored against the day- and week-old buckets of the history,
+   reading only the week before them;
 3. alert rows are written under the batch id the same way, and their texts are
    published to the outbox, which skips every (kind, period, metric) already sent.
 
@@ -13,10 +14,13 @@ A restart resumes from the checkpoint, so no bucket is lost or scored twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulsemetrics.functions.columns import in_time_range
 from pulsemetrics.operators.buckets import ALERT_METRICS, BUCKET_COLUMNS
 from pulsemetrics.operators.seasonal import score_anomalies, unpivot_metrics
 from pulsemetrics.plans.alerts import ALERT_COLUMNS, alert_messages, alert_text
@@ -60,7 +64,11 @@ class AlertBatchWriter:
         new = spark.read.parquet(batch_dir)
         if new.isEmpty():
             return
+        # Only buckets one and seven days before the new ones are baselines: bound the read.
+        span = new.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).collect()[0]
+        lo = span["lo"] - dt.timedelta(days=7)
         history = spark.read.parquet(self.history_path).select(*BUCKET_COLUMNS)
+        history = history.where(in_time_range("ts", lo, span["hi"] + dt.timedelta(microseconds=1)))
         scored = score_against_history(new, history, self.metrics, self.threshold)
         alerts = scored.where("is_alert").select(
             "ts",
