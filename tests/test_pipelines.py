@@ -248,3 +248,31 @@ def test_windows_prune_date_partitions_of_a_partitioned_log(spark):
     plan = window._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert sorted(r["user_id"] for r in window.collect()) == [2, 3]
+
+
+def test_loads_flag_and_quarantine_rows_missing_keys(spark):
+    from pulsemetrics.jobs import logs
+
+    folder = _fresh("raw")
+    feed = spark.createDataFrame(
+        [
+            (1, 10, "view", dt.datetime(2024, 1, 1, 10), 0, None, None),
+            (None, 10, "like", dt.datetime(2024, 1, 1, 10), 1, 20, "iOS"),
+            (2, 11, "share", dt.datetime(2024, 1, 1, 11), 1, 20, "iOS"),
+            (3, 12, "view ", None, 2, 30, "Android"),
+            (3, 12, None, dt.datetime(2024, 1, 1, 12), 2, 30, "Android"),
+            (1, 10, "view", dt.datetime(2024, 1, 1, 10), 0, None, None),
+        ],
+        "user_id long, post_id long, action string, time timestamp_ntz, gender int, age int, os string",
+    ).select("*", F.col("time").alias("received_at"), F.lit("ads").alias("source"), F.lit(1).alias("exp_group"))
+    feed.coalesce(1).write.parquet(os.path.join(folder, "feed_actions.parquet"))
+    got = logs.load_feed_actions(spark, folder)
+    rows = sorted((r["user_id"] or 0, r["action"] or "", r["valid"], r["known_action"]) for r in got.collect())
+    assert rows == [(0, "like", False, True), (1, "view", True, True), (1, "view", True, True), (2, "share", True, False), (3, "", False, False), (3, "view ", False, False)]
+    messages = spark.createDataFrame(
+        [(1, 2, dt.datetime(2024, 1, 1, 10)), (1, None, dt.datetime(2024, 1, 1, 10)), (5, 5, dt.datetime(2024, 1, 1, 11))],
+        "user_id long, reciever_id long, time timestamp_ntz",
+    ).select("*", F.col("time").alias("received_at"), F.lit(0).alias("gender"), F.lit(30).alias("age"), F.lit("iOS").alias("os"), F.lit("ads").alias("source"))
+    messages.coalesce(1).write.parquet(os.path.join(folder, "message_actions.parquet"))
+    got = sorted((r["user_id"], r["receiver_id"] or 0, r["valid"]) for r in logs.load_message_actions(spark, folder).collect())
+    assert got == [(1, 0, False), (1, 2, True), (5, 5, True)]
