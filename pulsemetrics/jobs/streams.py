@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from pulsemetrics.jobs import common
 from pulsemetrics.jobs.alerts import THRESHOLD, seeded_outbox
@@ -13,6 +14,11 @@ from pulsemetrics.streaming.alerts import start_alert_stream
 from pulsemetrics.streaming.buckets import bucket_stream, read_log_stream, start_bucket_history
 
 
+ALERT_SCHEMA = (
+    "ts timestamp_ntz, metric string, current_value double, diff_day double, diff_week double, direction string, text string"
+)
+
+
 def _bucket_source(spark: SparkSession, tables_dir: str, delay: str) -> DataFrame:
     feed = read_log_stream(spark, tables_dir, "feed_actions", "feed")
     messages = read_log_stream(spark, tables_dir, "message_actions", "message")
@@ -42,8 +48,7 @@ def stream_anomaly_alerts(spark: SparkSession, tables_dir: str, delay: str = com
     finally:
         query.stop()
     try:
-        return spark.read.parquet(f"{out}/alerts").select(*ALERT_COLUMNS)
-    except Exception:
-        return spark.createDataFrame(
-            [], "ts timestamp_ntz, metric string, current_value double, diff_day double, diff_week double, direction string, text string"
-        )
+        return spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts").select(*ALERT_COLUMNS)
+    except AnalysisException:
+        # No micro-batch ran, so no alert folder was made.
+        return spark.createDataFrame([], ALERT_SCHEMA)
