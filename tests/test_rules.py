@@ -300,3 +300,9 @@ def test_experiment_units_same_with_and_without_broadcast(spark, monkeypatch):
     large = sorted(tuple(r) for r in experiments.experiment_units(feed, plans).collect())
     assert small == large
     assert ("a", 1, 1, 2, 1, 2.0) in small and ("b", 1, 1, 0, 1, 0.0) in small
+
+
+def test_ordered_series_preview_keeps_the_first_rows_in_order(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, m), m) for m in (45, 0, 30, 15)], "ts timestamp_ntz, v int")
+    assert [r["v"] for r in series.ordered_series(df, ["ts"]).collect()] == [0, 15, 30, 45]
+    assert [r["v"] for r in series.ordered_series(df.repartition(3), ["ts"], 2).collect()] == [0, 15]
