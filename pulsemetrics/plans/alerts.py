@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemetrics.functions.columns import date_lit, parse_day
+from pulsemetrics.functions.columns import date_lit, in_time_range, parse_day
 from pulsemetrics.functions.formatting import fixed, signed_percent
 from pulsemetrics.operators.buckets import ALERT_METRICS, bucket_metrics
-from pulsemetrics.operators.filters import closed_buckets
+from pulsemetrics.operators.filters import closed_buckets, closed_window
 from pulsemetrics.operators.seasonal import score_anomalies, seasonal_baselines, unpivot_metrics
 from pulsemetrics.operators.series import latest_period
 
@@ -49,21 +49,24 @@ def alert_text(link: str | None = None):
     return F.concat(*parts)
 
 
-def anomaly_alerts(
-    feed: DataFrame,
-    messages: DataFrame,
+def judge_latest_bucket(
+    buckets: DataFrame,
     as_of,
     threshold: float = 0.25,
     metrics: list[str] | None = None,
     link: str | None = None,
+    days: int = 8,
 ) -> DataFrame:
-    """Judges the latest closed bucket on each metric; one row per alerting metric.
+    """Judges the latest closed bucket of a bucket table on each metric; one row per alert.
 
-    A bucket empty in either log is absent from the scan, so it is never judged; the
-    alert then concerns the latest bucket present.
+    ``buckets`` has the bucket columns (``ts`` and the six metrics) and may be a stored
+    bucket history, such as the one the streaming bucket job appends to; only the scan
+    window of ``as_of`` is read, so a quarter-hour run needs no rescan of the logs.
     """
     metrics = metrics or ALERT_METRICS
-    series = unpivot_metrics(scan_buckets(feed, messages, as_of), ["ts"], metrics)
+    lo, hi = closed_window(as_of, days)
+    window = buckets.where(in_time_range("ts", lo, hi))
+    series = unpivot_metrics(window, ["ts"], metrics)
     scored = score_anomalies(seasonal_baselines(series), threshold)
     latest = latest_period(scored.select("ts", "metric", "value", "day_ago", "week_ago", "diff_day", "diff_week", "is_alert", "direction"), "ts")
     alerts = latest.where("is_alert").select(
@@ -77,6 +80,22 @@ def anomaly_alerts(
     return alerts.withColumn("text", alert_text(link)).select(*ALERT_COLUMNS)
 
 
+def anomaly_alerts(
+    feed: DataFrame,
+    messages: DataFrame,
+    as_of,
+    threshold: float = 0.25,
+    metrics: list[str] | None = None,
+    link: str | None = None,
+) -> DataFrame:
+    """Judges the latest closed bucket on each metric; one row per alerting metric.
+
+    A bucket empty in either log is absent from the scan, so it is never judged; the
+    alert then concerns the latest bucket present.
+    """
+    return judge_latest_bucket(scan_buckets(feed, messages, as_of), as_of, threshold, metrics, link)
+
+
 def alert_messages(alerts: DataFrame) -> DataFrame:
     """Outbox candidates of alert rows: kind 'alert', period = the bucket, metric = the metric."""
     return alerts.select(F.lit("alert").alias("kind"), F.col("ts").alias("period"), "metric", "text")

@@ -276,3 +276,18 @@ def test_loads_flag_and_quarantine_rows_missing_keys(spark):
     messages.coalesce(1).write.parquet(os.path.join(folder, "message_actions.parquet"))
     got = sorted((r["user_id"], r["receiver_id"] or 0, r["valid"]) for r in logs.load_message_actions(spark, folder).collect())
     assert got == [(1, 0, False), (1, 2, True), (5, 5, True)]
+
+
+def test_alerts_from_stored_bucket_history_equal_alerts_from_logs(spark, sf01):
+    from pulsemetrics.plans.alerts import anomaly_alerts, judge_latest_bucket
+
+    feed, msgs = common.feed(spark, sf01), common.messages(spark, sf01)
+    history = _fresh("history") + "/buckets"
+    buckets.bucket_metrics(feed, msgs).write.parquet(history)
+    stored = spark.read.parquet(history)
+    raised = 0
+    for as_of in ["2024-03-21 09:40:00", "2024-02-10 00:00:00", "2024-04-20 12:50:00"]:
+        from_logs = _rows(anomaly_alerts(feed, msgs, as_of))
+        assert _rows(judge_latest_bucket(stored, as_of)) == from_logs
+        raised += len(from_logs)
+    assert raised > 0
