@@ -123,6 +123,44 @@ def new_users_by_source(
     )
 
 
+def user_day_sources(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Distinct ``(event_date, user_id, source)`` of both logs, senders for messages.
+
+    Stored partitioned by ``event_date`` and loaded day by day, this table holds about one
+    row per active user and day, so new-user counts over a long lookback read it instead
+    of every event of the period.
+    """
+    stacked = union_activity(feed, messages, ["user_id", "time", "source"])
+    return stacked.select(event_date("time").alias("event_date"), "user_id", "source").distinct()
+
+
+def _days_between(user_days: DataFrame, as_of, days: int) -> DataFrame:
+    lo, hi = trailing_window(as_of, days)
+    return user_days.where(
+        (F.col("event_date") >= F.lit(lo.date().isoformat()).cast("date"))
+        & (F.col("event_date") < F.lit(hi.date().isoformat()).cast("date"))
+    )
+
+
+def first_seen_from_user_days(user_days: DataFrame, as_of, lookback: int = 100) -> DataFrame:
+    """:func:`first_seen` computed from a user-day table instead of the raw logs."""
+    return _days_between(user_days, as_of, lookback).groupBy("user_id").agg(F.min("event_date").alias("start_date"))
+
+
+def new_users_from_user_days(user_days: DataFrame, as_of, days: int = 8, lookback: int = 100) -> DataFrame:
+    """:func:`new_users_by_source` computed from a user-day table instead of the raw logs."""
+    recent = _days_between(user_days, as_of, days).select("event_date", "user_id", "source")
+    starts = first_seen_from_user_days(user_days, as_of, lookback)
+    first_days = recent.join(
+        starts, (recent["user_id"] == starts["user_id"]) & (recent["event_date"] == starts["start_date"]), "left_semi"
+    )
+    return first_days.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("new_users"),
+        F.count_if(F.col("source") == "organic").alias("new_users_organic"),
+        F.count_if(F.col("source") == "ads").alias("new_users_ads"),
+    )
+
+
 APP_METRIC_COLUMNS = [
     "event_date", "feed_dau", "likes", "views", "events", "posts", "lpu", "ctr",
     "msg_dau", "msgs", "mpu", "new_users", "new_users_organic", "new_users_ads",

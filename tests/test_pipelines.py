@@ -23,7 +23,8 @@ from tests.helpers import feed_rows
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    """Rows as sorted tuples; NULLs sort first."""
+    return sorted((tuple(r) for r in df.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
 def _fresh(name: str) -> str:
@@ -291,3 +292,20 @@ def test_alerts_from_stored_bucket_history_equal_alerts_from_logs(spark, sf01):
         assert _rows(judge_latest_bucket(stored, as_of)) == from_logs
         raised += len(from_logs)
     assert raised > 0
+
+
+def test_new_users_from_the_user_day_table_equal_the_log_scan(spark, odd):
+    from pulsemetrics.operators import kpis
+    from pulsemetrics.plans.slice_load import day_range
+    from pulsemetrics.plans.user_days import load_user_days, read_user_days
+
+    feed, msgs = common.feed(spark, odd), common.messages(spark, odd)
+    path = _fresh("user-days") + "/t"
+    load_user_days(feed, msgs, path, day_range("2024-01-01", "2024-02-29"))
+    load_user_days(feed, msgs, path, day_range("2024-03-01", "2024-04-30"))
+    load_user_days(feed, msgs, path, day_range("2024-03-10", "2024-03-12"))
+    table = read_user_days(spark, path)
+    assert _rows(table) == _rows(kpis.user_day_sources(feed, msgs))
+    for as_of in ["2024-04-29 11:00:00", "2024-02-05 11:00:00"]:
+        assert _rows(kpis.new_users_from_user_days(table, as_of)) == _rows(kpis.new_users_by_source(feed, msgs, as_of))
+        assert _rows(kpis.first_seen_from_user_days(table, as_of)) == _rows(kpis.first_seen(feed, msgs, as_of))
