@@ -3,7 +3,7 @@
 A plan names two groups and an inclusive date range. The plan table is a small
 configuration table: it is expanded to (plan, group, date) rows and joined to the log
 on equality, so the log is scanned once for all plans and filtered at the scan by the
-overall date range.
+union of the plans' date ranges.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemetrics.functions.columns import event_date, is_like, is_view, midnight, ratio, within
+from pulsemetrics.functions.columns import PARTITION_DATE, event_date, in_time_range, is_like, is_view, midnight, ratio
 from pulsemetrics.functions.hashing import assign_group
 
 UNIT_COLUMNS = ["exp_name", "exp_group", "user_id", "likes", "views", "ctr"]
@@ -30,13 +30,41 @@ def plan_days(plans: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _plan_span(plans: DataFrame) -> tuple[dt.date | None, dt.date | None, int]:
-    row = plans.agg(
-        F.min("start_date").alias("lo"),
-        F.max("end_date").alias("hi"),
-        F.sum((F.datediff("end_date", "start_date") + 1) * 2).alias("n"),
-    ).collect()[0]
-    return row["lo"], row["hi"], int(row["n"] or 0)
+# Most distinct date ranges turned into one OR of scan filters; beyond it the overall span is scanned.
+MAX_SCAN_RANGES = 64
+
+
+def _plan_ranges(plans: DataFrame) -> tuple[list[tuple[dt.date, dt.date]], int]:
+    """The plans' date ranges merged where they overlap or touch, and the plan-day count.
+
+    Reads only the distinct (start, end) pairs of the plan table, a configuration table
+    of a few rows; with more than ``MAX_SCAN_RANGES`` ranges, one overall span is used.
+    """
+    pairs = plans.select("start_date", "end_date").distinct().limit(MAX_SCAN_RANGES + 1).collect()
+    n_days = plans.agg(F.sum((F.datediff("end_date", "start_date") + 1) * 2).alias("n")).collect()[0]["n"]
+    spans = sorted((r["start_date"], r["end_date"]) for r in pairs if r["start_date"] and r["end_date"])
+    if len(spans) > MAX_SCAN_RANGES:
+        whole = plans.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).collect()[0]
+        return [(whole["lo"], whole["hi"])], int(n_days or 0)
+    merged: list[tuple[dt.date, dt.date]] = []
+    for lo, hi in spans:
+        if merged and lo <= merged[-1][1] + dt.timedelta(days=1):
+            merged[-1] = (merged[-1][0], max(merged[-1][1], hi))
+        else:
+            merged.append((lo, hi))
+    return merged, int(n_days or 0)
+
+
+def _within_ranges(feed: DataFrame, ranges: list[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Feed rows inside any of the date ranges; the OR of time ranges reaches the scan."""
+    cond = None
+    for lo, hi in ranges:
+        part = in_time_range("time", midnight(lo), midnight(hi + dt.timedelta(days=1)))
+        cond = part if cond is None else cond | part
+    out = feed.where(cond)
+    if PARTITION_DATE in feed.columns:
+        out = out.where(F.col(PARTITION_DATE).between(F.lit(ranges[0][0]), F.lit(ranges[-1][1])))
+    return out
 
 
 def experiment_units(feed: DataFrame, plans: DataFrame) -> DataFrame:
@@ -46,12 +74,12 @@ def experiment_units(feed: DataFrame, plans: DataFrame) -> DataFrame:
     is one of the plan's two. A user may appear in several plans; a user with only other
     actions has 0 likes and 0 views and a NULL ``ctr``.
     """
-    lo, hi, n_days = _plan_span(plans)
-    if lo is None:
+    ranges, n_days = _plan_ranges(plans)
+    if not ranges:
         return feed.sparkSession.createDataFrame(
             [], "exp_name string, exp_group int, user_id bigint, likes bigint, views bigint, ctr double"
         )
-    scoped = within(feed, midnight(lo), midnight(hi + dt.timedelta(days=1)))
+    scoped = _within_ranges(feed, ranges)
     rows = scoped.select("user_id", "action", "exp_group", event_date("time").alias("event_date"))
     days = plan_days(plans)
     if n_days <= PLAN_DAYS_BROADCAST_LIMIT:
