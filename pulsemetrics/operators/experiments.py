@@ -151,16 +151,32 @@ def smoothed_ctr(units: DataFrame, alpha: float = 5.0, by: list[str] | None = No
     return out.withColumn("smoothed_ctr", smoothed)
 
 
-def control_ratios(feed: DataFrame, plans: DataFrame) -> DataFrame:
-    """Per plan, ``control_ctr``: likes over views of all feed rows of the control group, every date."""
-    per_group = feed.groupBy("exp_group").agg(
-        F.count_if(is_like()).alias("_likes"), F.count_if(is_view()).alias("_views")
+def group_day_counts(feed: DataFrame) -> DataFrame:
+    """Per date and experiment group: feed ``likes`` and ``views``; a small table to keep by day."""
+    return feed.groupBy(event_date("time").alias("event_date"), "exp_group").agg(
+        F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views")
     )
+
+
+def control_ratios_from_counts(counts: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per plan, ``control_ctr`` from per-group counts (any grain: all history or by day)."""
+    per_group = counts.groupBy("exp_group").agg(F.sum("likes").alias("_likes"), F.sum("views").alias("_views"))
     return plans.select("exp_name", F.col("group_a").alias("exp_group")).join(per_group, "exp_group", "left").select(
         "exp_name", ratio("_likes", "_views").alias("control_ctr")
     )
 
 
+def control_ratios(feed: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per plan, ``control_ctr``: likes over views of all feed rows of the control group, every date.
+
+    Reading the whole log, this is the costly part of a linearized test; a table of
+    :func:`group_day_counts` loaded day by day gives the same ratios through
+    :func:`control_ratios_from_counts`.
+    """
+    per_group = feed.groupBy("exp_group").agg(F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views"))
+    return control_ratios_from_counts(per_group, plans)
+
+
 def attach_control_ratio(units: DataFrame, controls: DataFrame) -> DataFrame:
     """Puts the plan's control CTR on every unit row of the plan."""
     return units.join(controls, "exp_name", "left")

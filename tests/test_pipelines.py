@@ -309,3 +309,19 @@ def test_new_users_from_the_user_day_table_equal_the_log_scan(spark, odd):
     for as_of in ["2024-04-29 11:00:00", "2024-02-05 11:00:00"]:
         assert _rows(kpis.new_users_from_user_days(table, as_of)) == _rows(kpis.new_users_by_source(feed, msgs, as_of))
         assert _rows(kpis.first_seen_from_user_days(table, as_of)) == _rows(kpis.first_seen(feed, msgs, as_of))
+
+
+def test_control_ratios_from_the_group_day_table_equal_the_log_scan(spark, odd):
+    from pulsemetrics.operators import experiments as ex
+    from pulsemetrics.plans.slice_load import day_range
+    from pulsemetrics.plans.user_days import load_group_days, read_group_days
+
+    feed, plans = common.feed(spark, odd), common.experiments(spark, odd)
+    path = _fresh("group-days") + "/t"
+    load_group_days(feed, path, day_range("2024-01-01", "2024-04-30"))
+    load_group_days(feed, path, day_range("2024-02-01", "2024-02-03"))
+    counts = read_group_days(spark, path)
+    got = {r["exp_name"]: r["control_ctr"] for r in ex.control_ratios_from_counts(counts, plans).collect()}
+    want = {r["exp_name"]: r["control_ctr"] for r in ex.control_ratios(feed, plans).collect()}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in want)
