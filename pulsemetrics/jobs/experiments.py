@@ -135,17 +135,23 @@ def aa_pvalue_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aa_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A/A calibration of every 'aa' plan; writes the per-replicate p-values and their histogram."""
-    summary, p_values = plans.aa_calibration(
+    """A/A calibration of every 'aa' plan.
+
+    Writes the per-replicate p-values, their 30-bin histogram and the plans that could
+    not be resampled (with their group sizes); the summary is computed from the stored
+    p-values, so the resampling runs once.
+    """
+    _, p_values, rejected, sizes = plans.aa_calibration(
         *_inputs(spark, tables_dir), common.AA_SAMPLE_SIZE, common.AA_REPLICATES, ALPHA, common.SEED
     )
     out = new_work_dir(spark, "aa_calibration")
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected_plans")
     p_values.write.mode("overwrite").partitionBy("exp_name").parquet(f"{out}/p_values")
     stored = spark.read.schema(p_values.schema).parquet(f"{out}/p_values")
     bin_counts(stored, "p_value", P_VALUE_BINS, by=["exp_name"], constant="first").write.mode("overwrite").parquet(
         f"{out}/p_value_histogram"
     )
-    return summary
+    return plans.calibration_summary(sizes, stored, common.AA_REPLICATES, ALPHA)
 
 
 # Reference SQL over DuckDB views named like the tables.

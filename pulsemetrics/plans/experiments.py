@@ -147,12 +147,13 @@ def aa_calibration(
     replicates: int = 10000,
     alpha: float = 0.05,
     seed: int = 7,
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """A/A calibration of every 'aa' plan: the share of significant resampled t-tests.
 
-    Returns ``(summary, p_values)``. Plans with a group smaller than ``size`` are
-    reported as errors by leaving them out of the summary; the others are resampled in
-    one job.
+    Returns ``(summary, p_values, rejected, sizes)``. A plan with a group smaller than
+    ``size`` cannot be resampled: it is left out of the summary and listed in
+    ``rejected`` with its group sizes; ``sizes`` holds the group sizes of the plans that
+    were resampled. The usable plans are resampled in one job.
     """
     aa = plans_of_kind(plans, "aa")
     units = materialize(units_with_plan(feed, aa))
@@ -160,24 +161,32 @@ def aa_calibration(
         F.count_if(F.col("exp_group") == F.col("group_a")).alias("n_a_users"),
         F.count_if(F.col("exp_group") == F.col("group_b")).alias("n_b_users"),
     )
-    fit = sizes.where((F.col("n_a_users") >= size) & (F.col("n_b_users") >= size))
+    big_enough = (F.col("n_a_users") >= size) & (F.col("n_b_users") >= size)
+    fit = sizes.where(big_enough)
+    rejected = sizes.where(~big_enough).withColumn(
+        "error", F.lit(f"a group holds fewer units than the sample size {size}")
+    )
     usable = [r["exp_name"] for r in fit.select("exp_name").collect()]
     spark = feed.sparkSession
     if not usable:
-        empty = spark.createDataFrame([], "exp_name string, n_a_users bigint, n_b_users bigint, replicates bigint, false_positive_rate double")
-        return empty, spark.createDataFrame([], "exp_name string, replicate bigint, n_a bigint, n_b bigint, t double, p_value double")
-    kept = units.where(F.col("exp_name").isin(usable))
-    sample = sample_groups(kept, ["exp_name", "exp_group"], size, replicates, seed)
-    tests = student_ttest(sample, "ctr", "group_a", "group_b", by=["exp_name", "replicate"])
-    p_values = tests.select("exp_name", F.col("replicate").cast("long").alias("replicate"), "n_a", "n_b", "t", "p_value")
+        p_values = spark.createDataFrame([], "exp_name string, replicate bigint, n_a bigint, n_b bigint, t double, p_value double")
+    else:
+        kept = units.where(F.col("exp_name").isin(usable))
+        sample = sample_groups(kept, ["exp_name", "exp_group"], size, replicates, seed)
+        tests = student_ttest(sample, "ctr", "group_a", "group_b", by=["exp_name", "replicate"])
+        p_values = tests.select("exp_name", F.col("replicate").cast("long").alias("replicate"), "n_a", "n_b", "t", "p_value")
+    return calibration_summary(fit, p_values, replicates, alpha), p_values, rejected, fit
+
+
+def calibration_summary(fit: DataFrame, p_values: DataFrame, replicates: int, alpha: float = 0.05) -> DataFrame:
+    """Per plan: group sizes, replicates and the percent of replicates with ``p_value <= alpha``."""
     rates = p_values.groupBy("exp_name").agg(
         F.count_if(F.col("p_value").isNotNull() & (F.col("p_value") <= F.lit(alpha))).alias("_hits")
     )
-    summary = fit.join(rates, "exp_name").select(
+    return fit.join(rates, "exp_name").select(
         "exp_name",
         "n_a_users",
         "n_b_users",
         F.lit(replicates).cast("long").alias("replicates"),
         (F.col("_hits") * 100.0 / F.lit(replicates)).alias("false_positive_rate"),
     )
-    return summary, p_values
