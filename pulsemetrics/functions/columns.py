@@ -111,8 +111,13 @@ def bucket_start(time: str | Column = "time", minutes: int = BUCKET_MINUTES) ->
 
 
 def hour_minute(ts: str | Column) -> Column:
-    """24-hour ``HH:mm`` label of a timestamp."""
-    return F.date_format(col(ts), "HH:mm")
+    """24-hour ``HH:mm`` label of a timestamp.
+
+    Built from ``hour`` and ``minute``, which read zone-free values as they are;
+    ``date_format`` would pass through the session time zone and shift a wall-clock
+    time that falls in a daylight-saving gap.
+    """
+    return F.format_string("%02d:%02d", F.hour(col(ts)), F.minute(col(ts)))
 
 
 def days_before(ts: str | Column, days: int) -> Column:
@@ -125,9 +130,20 @@ def gender_label(gender: str | Column = "gender") -> Column:
     return F.when(col(gender) == 0, F.lit("male")).otherwise(F.lit("female"))
 
 
+_DAY_MICROS = 86_400_000_000
+
+
 def to_micros(ts: str | Column) -> Column:
-    """Wall-clock microseconds since 1970-01-01 of a ``TIMESTAMP_NTZ``, independent of any zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col(ts))
+    """Wall-clock microseconds since 1970-01-01 of a ``TIMESTAMP_NTZ``, independent of any zone.
+
+    Built from the date and the time-of-day fields, which read zone-free values as they
+    are; Spark's timestamp difference would pass through the session zone.
+    """
+    t = col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.extract(F.lit("SECOND"), t)
+    micros = (seconds * 1_000_000).cast("long")
+    return days * _DAY_MICROS + F.hour(t).cast("long") * 3_600_000_000 + F.minute(t).cast("long") * 60_000_000 + micros
 
 
 def ntz_to_instant(ts: str | Column) -> Column:
@@ -136,6 +152,12 @@ def ntz_to_instant(ts: str | Column) -> Column:
 
 
 def instant_to_ntz(ts: str | Column) -> Column:
-    """Inverse of :func:`ntz_to_instant`."""
+    """Inverse of :func:`ntz_to_instant`, built from fields so no zone applies."""
     micros = F.unix_micros(col(ts))
-    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    days = F.floor(micros / F.lit(_DAY_MICROS)).cast("long")
+    rest = micros - days * _DAY_MICROS
+    date = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+    hours = (rest / 3_600_000_000).cast("int")
+    minutes = ((rest % 3_600_000_000) / 60_000_000).cast("int")
+    seconds = ((rest % 60_000_000).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), hours, minutes, seconds)

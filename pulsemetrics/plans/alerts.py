@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemetrics.functions.columns import date_lit, in_time_range, parse_day
+from pulsemetrics.functions.columns import date_lit, hour_minute, in_time_range, parse_day
 from pulsemetrics.functions.formatting import fixed, signed_percent
 from pulsemetrics.operators.buckets import ALERT_METRICS, bucket_metrics
 from pulsemetrics.operators.filters import closed_buckets, closed_window
@@ -31,7 +31,7 @@ def alert_text(link: str | None = None):
         F.lit("Alert: "),
         F.col("metric"),
         F.lit(" in the "),
-        F.date_format("ts", "HH:mm"),
+        hour_minute("ts"),
         F.lit(" bucket of "),
         F.to_date("ts").cast("string"),
         F.lit(" is "),

@@ -325,3 +325,40 @@ def test_control_ratios_from_the_group_day_table_equal_the_log_scan(spark, odd):
     want = {r["exp_name"]: r["control_ctr"] for r in ex.control_ratios(feed, plans).collect()}
     assert got.keys() == want.keys()
     assert all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in want)
+
+
+def test_buckets_ignore_the_session_time_zone(spark):
+    from pulsemetrics.operators import activity
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        src = _fresh("zones")
+        # 02:30 on 2024-03-10 does not exist in New York and 01:30 on 2024-11-03 happens twice there.
+        times = ["2024-03-10 02:30:00", "2024-03-10 03:05:00", "2024-11-03 01:30:00", "2024-11-03 01:50:00", "2024-11-06 10:00:00"]
+        feed = feed_rows(spark, [(i, "view", t) for i, t in enumerate(times)])
+        msgs = spark.createDataFrame(
+            [(9, 1, dt.datetime.fromisoformat(t), dt.datetime.fromisoformat(t), 0, 30, "iOS", "ads") for t in times],
+            "user_id long, receiver_id long, time timestamp_ntz, received_at timestamp_ntz, gender int, age int, os string, source string",
+        )
+        keys = [(r["bucket_start"], r["hm"]) for r in activity.calendar_keys(feed).orderBy("time").collect()]
+        assert keys[0] == (dt.datetime(2024, 3, 10, 2, 30), "02:30") and keys[2] == (dt.datetime(2024, 11, 3, 1, 30), "01:30")
+        _write(feed.toPandas(), os.path.join(src, "feed_actions-0.parquet"))
+        _write(msgs.toPandas(), os.path.join(src, "message_actions-0.parquet"))
+        work = _fresh("zones-out")
+        q = start_bucket_history(
+            bucket_stream(read_log_stream(spark, src, "feed_actions", "feed"), read_log_stream(spark, src, "message_actions", "message"), "1 hour"),
+            f"{work}/h",
+            f"{work}/c",
+        )
+        q.processAllAvailable()
+        q.stop()
+        streamed = {r["ts"]: r["hm"] for r in spark.read.parquet(f"{work}/h").collect()}
+        assert streamed == {
+            dt.datetime(2024, 3, 10, 2, 30): "02:30",
+            dt.datetime(2024, 3, 10, 3, 0): "03:00",
+            dt.datetime(2024, 11, 3, 1, 30): "01:30",
+            dt.datetime(2024, 11, 3, 1, 45): "01:45",
+        }
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
