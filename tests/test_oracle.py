@@ -98,3 +98,24 @@ def test_alert_job_matches_reference_values(spark, odd):
 def test_feed_report_matches_reference_values(spark, sf01):
     got = reports.feed_report(spark, sf01).drop("text").collect()
     assert_same_rows(got, duck(sf01).execute(reports.FEED_REPORT_VALUES_SQL).fetchall())
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (logs.calendar_keys, logs.FEED_CALENDAR_KEYS_SQL),
+        (alerts.bucket_metrics, alerts.BOTH_LOG_BUCKETS_SQL),
+        (alerts.alert_overlay, alerts.OVERLAY_SQL),
+        (quality.landing_delay_profile, quality.LANDING_PROFILE_SQL),
+        (kpis.feed_daily_kpis, kpis.DAILY_FEED_KPIS_SQL),
+    ],
+    ids=["calendar_keys", "bucket_metrics", "alert_overlay", "landing_delay_profile", "feed_daily_kpis"],
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = job(spark, odd).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(rows, duck(odd).execute(sql).fetchall())
