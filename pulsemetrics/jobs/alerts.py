@@ -19,14 +19,17 @@ OVERLAY_METRIC = "users_feed"
 
 
 def feed_bucket_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarter-hour feed series over the whole log: distinct users, likes, views, CTR."""
     return buckets.feed_bucket_metrics(common.feed(spark, tables_dir))
 
 
 def message_bucket_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarter-hour messenger series over the whole log: messages and distinct senders."""
     return buckets.message_bucket_metrics(common.messages(spark, tables_dir))
 
 
 def bucket_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarter-hour buckets active in both logs, with the six alert metrics."""
     return buckets.bucket_metrics(common.feed(spark, tables_dir), common.messages(spark, tables_dir))
 
 
@@ -36,11 +39,13 @@ def ordered_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seasonal_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bucket and metric with its value exactly one day and one week earlier."""
     long = seasonal.unpivot_metrics(bucket_metrics(spark, tables_dir), ["ts"], buckets.ALERT_METRICS)
     return seasonal.seasonal_baselines(long)
 
 
 def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bucket and metric scored by the anomaly rule at threshold 0.25."""
     return seasonal.detect_anomalies(bucket_metrics(spark, tables_dir), buckets.ALERT_METRICS, THRESHOLD)
 
 
@@ -62,6 +67,7 @@ def anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alert_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users-per-bucket curves of the alert day, the day before and a week before, by time of day."""
     return alerts.alert_overlay(
         common.feed(spark, tables_dir), common.messages(spark, tables_dir), common.ALERT_AS_OF, OVERLAY_METRIC
     )

@@ -31,16 +31,20 @@ STREAM_DELAY = "49 hours"
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed log of the table folder, with its declared schema."""
     return read_feed_actions(spark, table_path(tables_dir, "feed_actions"))
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message log of the table folder, with its declared schema."""
     return read_message_actions(spark, table_path(tables_dir, "message_actions"))
 
 
 def experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The experiment plans of the table folder."""
     return read_experiments(spark, table_path(tables_dir, "experiments"))
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Any table of the folder, as stored."""
     return spark.read.parquet(table_path(tables_dir, name))

@@ -24,15 +24,18 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def experiment_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plan, group and user: likes, views and CTR within the plan's dates and groups."""
     feed, exps = _inputs(spark, tables_dir)
     return ex.experiment_units(feed, exps)
 
 
 def group_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plan and group, the non-null count of each unit column."""
     return ex.group_sizes(experiment_units(spark, tables_dir))
 
 
 def pooled_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plan and group, summed likes over summed views."""
     return ex.pooled_ratio(experiment_units(spark, tables_dir))
 
 
@@ -49,11 +52,13 @@ def _plan_units(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def smoothed_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of the default A/B plan with their group CTR and smoothed CTR (alpha 5)."""
     units = ex.smoothed_ctr(_plan_units(spark, tables_dir, common.AB_PLAN), SMOOTHING_ALPHA)
     return units.select("exp_group", "user_id", "likes", "views", "ctr", "group_ctr", "smoothed_ctr")
 
 
 def attach_control_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of every A/B plan with the control group's all-history CTR."""
     feed, exps = _inputs(spark, tables_dir)
     ab = plans.plans_of_kind(exps, "ab")
     units = ex.attach_control_ratio(ex.experiment_units(feed, ab), ex.control_ratios(feed, ab))
@@ -61,6 +66,7 @@ def attach_control_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def linearize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of every A/B plan with linearized likes against the control CTR."""
     feed, exps = _inputs(spark, tables_dir)
     units = plans.linearized_units(feed, plans.plans_of_kind(exps, "ab"))
     return units.select("exp_name", "exp_group", "user_id", "likes", "views", "control_ctr", "linearized_likes")
@@ -79,22 +85,27 @@ def welch_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ab_raw_ctr_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Welch test of per-user CTR for every A/B plan."""
     return plans.ab_raw_ctr_ttest(*_inputs(spark, tables_dir))
 
 
 def ab_smoothed_ctr_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Welch test of smoothed per-user CTR for every A/B plan."""
     return plans.ab_smoothed_ctr_ttest(*_inputs(spark, tables_dir), SMOOTHING_ALPHA)
 
 
 def linearized_ab_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Welch test of linearized likes for every A/B plan."""
     return plans.linearized_ab_test(*_inputs(spark, tables_dir))
 
 
 def compare_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per A/B plan, whether linearized likes give a p-value at most that of raw CTR."""
     return plans.compare_sensitivity(*_inputs(spark, tables_dir))
 
 
 def ab_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw CTR, smoothed CTR and linearized likes of the default A/B plan, one Welch row each."""
     return plans.ab_report(*_inputs(spark, tables_dir), common.AB_PLAN, SMOOTHING_ALPHA)
 
 
@@ -104,14 +115,17 @@ def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def poisson_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Poisson-bootstrapped pooled CTR per group and replicate of the default A/B plan."""
     return plans.plan_bootstrap(*_inputs(spark, tables_dir), common.AB_PLAN, common.BOOTSTRAP_REPLICATES, common.SEED)
 
 
 def bootstrap_ab_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paired bootstrapped control and treatment CTRs per replicate for every A/B plan."""
     return plans.bootstrap_ab_test(*_inputs(spark, tables_dir), common.BOOTSTRAP_REPLICATES, common.SEED)
 
 
 def bootstrap_ctr_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-bin histogram of each group's bootstrapped CTR."""
     return plans.bootstrap_ctr_histogram(poisson_bootstrap(spark, tables_dir), HISTOGRAM_BINS)
 
 
@@ -123,14 +137,17 @@ def sample_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aa_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One pooled-variance t-test of CTR per resample of the A/A plan's two groups."""
     return plans.aa_test(*_inputs(spark, tables_dir), common.AA_PLAN, common.AA_SAMPLE_SIZE, common.AA_REPLICATES, common.SEED)
 
 
 def false_positive_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of A/A resamples with a p-value at most 0.05."""
     return plans.false_positive_rate(aa_test(spark, tables_dir), ALPHA)
 
 
 def aa_pvalue_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thirty-bin histogram of the A/A p-values."""
     return plans.p_value_histogram(aa_test(spark, tables_dir), P_VALUE_BINS)
 
 

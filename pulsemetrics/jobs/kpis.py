@@ -20,38 +20,46 @@ _FEED_REPORT_DAYS = 7
 
 
 def feed_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily feed KPIs over the whole log."""
     return kpis.feed_daily_kpis(common.feed(spark, tables_dir))
 
 
 def message_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily messenger KPIs over the whole log."""
     return kpis.message_daily_kpis(common.messages(spark, tables_dir))
 
 
 def dau_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily active users of the app, in total and per platform."""
     return kpis.dau_by_platform(common.feed(spark, tables_dir), common.messages(spark, tables_dir))
 
 
 def first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's first active date in the 100 days before the report day."""
     return kpis.first_seen(common.feed(spark, tables_dir), common.messages(spark, tables_dir), common.REPORT_AS_OF, _LOOKBACK)
 
 
 def first_day_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User-days of the report window that fall on the user's first date, with source."""
     return kpis.first_day_activity(
         common.feed(spark, tables_dir), common.messages(spark, tables_dir), common.REPORT_AS_OF, _NEW_USER_DAYS, _LOOKBACK
     )
 
 
 def new_users_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New users per day of the report window, in total and by source."""
     return kpis.new_users_by_source(
         common.feed(spark, tables_dir), common.messages(spark, tables_dir), common.REPORT_AS_OF, _NEW_USER_DAYS, _LOOKBACK
     )
 
 
 def app_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide daily row of feed, messenger, new-user and platform metrics for the app chart."""
     return kpis.app_daily_metrics(common.feed(spark, tables_dir), common.messages(spark, tables_dir), common.REPORT_AS_OF)
 
 
 def period_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day and week-over-week changes of nine app metrics in the report window."""
     return reports.app_period_change(common.feed(spark, tables_dir), common.messages(spark, tables_dir), common.REPORT_AS_OF)
 
 
@@ -64,6 +72,7 @@ def daily_kpi_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest day with feed rows in the week before the report day."""
     week = filters.trailing_days(common.feed(spark, tables_dir), common.REPORT_AS_OF, _FEED_REPORT_DAYS)
     return series.latest_period(kpis.feed_daily_kpis(week), "event_date")
 

@@ -44,30 +44,37 @@ def load_message_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both logs stacked on their shared columns, tagged by log."""
     return activity.union_activity(common.feed(spark, tables_dir), common.messages(spark, tables_dir))
 
 
 def distinct_user_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct user-days with OS across both logs."""
     return activity.distinct_user_days(common.feed(spark, tables_dir), common.messages(spark, tables_dir), ["os"])
 
 
 def calendar_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar keys of every feed row: date, bucket, HH:mm and earlier buckets."""
     return activity.calendar_keys(common.feed(spark, tables_dir))
 
 
 def decode_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gender code of every feed row beside its label."""
     return activity.decode_gender(common.feed(spark, tables_dir))
 
 
 def trailing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows of the seven whole days before the report day."""
     return filters.trailing_days(common.feed(spark, tables_dir), common.REPORT_AS_OF, _TRAILING_DAYS)
 
 
 def closed_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows of the alert scan window."""
     return filters.closed_buckets(common.feed(spark, tables_dir), common.ALERT_AS_OF, _CLOSED_DAYS)
 
 
 def experiment_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows of an experiment's dates and groups."""
     return filters.experiment_window(
         common.feed(spark, tables_dir), common.EXPERIMENT_START, common.EXPERIMENT_END, common.EXPERIMENT_GROUPS
     )

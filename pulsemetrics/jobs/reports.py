@@ -35,10 +35,12 @@ def app_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_trend_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart data of the feed report: DAU, views, likes and CTR per day."""
     return reports.feed_trend_series(common.feed(spark, tables_dir), common.REPORT_AS_OF)
 
 
 def app_trend_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart data of the app report: events, users by platform and new users by source."""
     return reports.app_trend_series(common.feed(spark, tables_dir), common.messages(spark, tables_dir), common.REPORT_AS_OF)
 
 

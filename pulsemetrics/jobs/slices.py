@@ -15,26 +15,32 @@ from pulsemetrics.sources.logs import SLICE_SCHEMA, read_slices, table_path
 
 
 def user_feed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likes and views per user, day, OS, gender and age."""
     return slices.user_feed_stats(common.feed(spark, tables_dir))
 
 
 def user_sent_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages sent and distinct recipients per sender, day, OS, gender and age."""
     return slices.user_sent_stats(common.messages(spark, tables_dir))
 
 
 def user_received_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages received and distinct senders per recipient and day."""
     return slices.user_received_stats(common.messages(spark, tables_dir))
 
 
 def user_messaging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sent and received counts of users who both sent and received on a day."""
     return slices.user_messaging(common.messages(spark, tables_dir))
 
 
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-user daily activity table of feed and messenger counters."""
     return slices.user_activity(common.feed(spark, tables_dir), common.messages(spark, tables_dir))
 
 
 def dimension_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily activity sums by OS, gender and age, stacked."""
     return slices.dimension_slices(slices.user_activity(common.feed(spark, tables_dir), common.messages(spark, tables_dir)))
 
 
