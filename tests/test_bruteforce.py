@@ -190,3 +190,32 @@ def test_anomaly_rule_equals_python_on_generated_cases(spark):
         for want, have in [(dd, r["diff_day"]), (dw, r["diff_week"])]:
             assert (want is None and have is None) or math.isclose(want, have, rel_tol=1e-12, abs_tol=1e-15), (cur, day, week, r)
         assert r["is_alert"] is alert, (cur, day, week, r)
+
+
+def test_histograms_equal_python_on_generated_series(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    series_list = []
+
+    @settings(max_examples=40, deadline=None, database=None)
+    @given(st.lists(st.one_of(st.floats(0, 1, allow_nan=False), st.sampled_from([0.0, 0.25, 1.0])), min_size=1, max_size=30))
+    def collect(values):
+        series_list.append(values)
+
+    collect()
+    rows = [(i, v) for i, values in enumerate(series_list) for v in values]
+    df = spark.createDataFrame(rows, "s int, v double")
+    bins = 7
+    got = {}
+    for r in series.histogram(df, "v", bins, by=["s"]).collect():
+        got.setdefault(r["s"], {})[r["bin"]] = r["count"]
+    for i, values in enumerate(series_list):
+        lo, hi = min(values), max(values)
+        if lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        width = (hi - lo) / float(bins)
+        want = {b: 0 for b in range(1, bins + 1)}
+        for v in values:
+            want[max(1, min(int(math.floor((v - lo) / width)) + 1, bins))] += 1
+        assert got[i] == want, (values, got[i], want)
