@@ -219,3 +219,60 @@ def test_histograms_equal_python_on_generated_series(spark):
         for v in values:
             want[max(1, min(int(math.floor((v - lo) / width)) + 1, bins))] += 1
         assert got[i] == want, (values, got[i], want)
+
+
+def _welch(a, b):
+    na, nb = len(a), len(b)
+    ma, mb = sum(a) / na, sum(b) / nb
+    va = sum((x - ma) ** 2 for x in a) / (na - 1) / na
+    vb = sum((x - mb) ** 2 for x in b) / (nb - 1) / nb
+    t = (ma - mb) / math.sqrt(va + vb)
+    dof = (va + vb) ** 2 / (va**2 / (na - 1) + vb**2 / (nb - 1))
+    return t, dof, _t_two_sided(t, dof)
+
+
+def test_welch_equals_python_on_generated_samples(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    samples = []
+    sample = st.lists(st.integers(0, 50).map(float), min_size=2, max_size=25).filter(lambda xs: len(set(xs)) > 1)
+
+    @settings(max_examples=25, deadline=None, database=None)
+    @given(sample, sample)
+    def collect(a, b):
+        samples.append((a, b))
+
+    collect()
+    rows = [(k, g, v) for k, (a, b) in enumerate(samples) for g, vals in ((0, a), (1, b)) for v in vals]
+    df = spark.createDataFrame(rows, "k int, exp_group int, v double")
+    got = {r["k"]: r for r in ttests.welch_ttest(df, "v", 0, 1, by=["k"]).collect()}
+    for k, (a, b) in enumerate(samples):
+        t, dof, p = _welch(a, b)
+        assert math.isclose(got[k]["t"], t, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(got[k]["dof"], dof, rel_tol=1e-9)
+        assert math.isclose(got[k]["p_value"], p, abs_tol=1e-6)
+
+
+def test_group_assignment_equals_python_big_integers(spark):
+    import hashlib
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from pulsemetrics.operators.experiments import assign_groups
+
+    cases = []
+
+    @settings(max_examples=20, deadline=None, database=None)
+    @given(st.text(alphabet="abcxyz-_09", min_size=1, max_size=12), st.integers(2, 2**31 - 1))
+    def collect(salt, n):
+        cases.append({"exp_name": f"p{len(cases)}", "salt": salt, "n_groups": n})
+
+    collect()
+    users = spark.createDataFrame([(u,) for u in [0, 1, 7, 123456789, 2**40 + 3]], "user_id long")
+    got = {(r["exp_name"], r["user_id"]): r["exp_group"] for r in assign_groups(users, cases).collect()}
+    for c in cases:
+        for u in [0, 1, 7, 123456789, 2**40 + 3]:
+            want = int(hashlib.md5(f"{u}-{c['salt']}".encode()).hexdigest(), 16) % c["n_groups"]
+            assert got[(c["exp_name"], u)] == want
