@@ -19,7 +19,10 @@ def spark_xxhash64(parts) -> int:
     """Spark's ``xxhash64`` of typed values: each value's hash seeds the next."""
     h = SEED
     for kind, v in parts:
-        data = struct.pack("<i", v) if kind == "int" else struct.pack("<q", v)
+        if kind == "str":
+            data = v.encode("utf-8")
+        else:
+            data = struct.pack("<i", v) if kind == "int" else struct.pack("<q", v)
         h = xxhash.xxh64_intdigest(data, h)
     return h - (1 << 64) if h >= (1 << 63) else h
 
@@ -276,3 +279,25 @@ def test_group_assignment_equals_python_big_integers(spark):
         for u in [0, 1, 7, 123456789, 2**40 + 3]:
             want = int(hashlib.md5(f"{u}-{c['salt']}".encode()).hexdigest(), 16) % c["n_groups"]
             assert got[(c["exp_name"], u)] == want
+
+
+def test_samples_with_a_named_stratum_equal_python_draws(spark):
+    rows, units = _units(spark)
+    named = units.withColumn("exp_name", F.lit("aa_plan"))
+    size, reps, seed = 8, 15, 21
+    got = {}
+    for r in resampling.sample_groups(named, ["exp_name", "exp_group"], size, reps, seed).collect():
+        got.setdefault((r["exp_group"], r["replicate"]), set()).add(r["user_id"])
+    numbered = _numbered(rows)
+    for g in (2, 3):
+        users = numbered[g]
+        for rep in range(reps):
+            picked, seen, j = [], set(), 0
+            while len(picked) < size:
+                h = spark_xxhash64([("int", seed), ("str", "aa_plan"), ("int", g), ("long", rep), ("int", j)])
+                idx = h % len(users)
+                if idx not in seen:
+                    seen.add(idx)
+                    picked.append(users[idx])
+                j += 1
+            assert got[(g, rep)] == set(picked)
