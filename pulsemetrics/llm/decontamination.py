@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsemetrics.session import materialize
+
 WINDOW_WORDS = 8
 #: A window with fewer plain words than this says too little.
 MIN_PLAIN_WORDS = 4
@@ -93,7 +95,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     windows = with_windows(texts).select("doc_id", F.explode_outer("windows").alias("window"))
     suspects = windows.join(known, "window", "left_semi").select("doc_id").distinct()
-    suspects = _small(suspects.checkpoint())
+    suspects = _small(materialize(suspects))
     found = (
         _placed_windows(texts.join(suspects, "doc_id", "left_semi"), "doc_id")
         .join(_small(items), "window")

@@ -7,17 +7,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemetrics.llm import byte_bpe, decontamination, line_dedup, near_dedup, token_counts, toxicity
+from pulsemetrics.llm import byte_bpe, decontamination, language, line_dedup, near_dedup, personal_data, token_counts, toxicity, url_reputation, vector_search
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
-def _tokenizer_file(name: str) -> str:
+def tokenizer_file(name: str) -> str:
+    """A file in the folder of public tokenizers."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -29,12 +30,12 @@ def shared_line_removal(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Tokens per document, and whether it exceeds a context of 512."""
-    return token_counts.count_tokens(_table(spark, tables, "documents"), _tokenizer_file("byte_bpe_50k.json"))
+    return token_counts.count_tokens(_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
 def byte_bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
-    ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks).drop("text"), ranks)
     return decoded.select(
@@ -55,9 +56,54 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     return decontamination.find_leaks(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
 
 
+def toxicity_chain(docs: DataFrame, labels: DataFrame) -> toxicity.Chain:
+    """The toxicity classifiers, fitted on the labelled ones of ``docs``."""
+    categories = [*toxicity.CATEGORY_WORDS, "abuse"]
+    return toxicity.fit_chain(docs, toxicity.category_labels(docs, labels), categories)
+
+
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Probability of each toxicity category per document, and the verdict."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
-    labels = toxicity.category_labels(docs, _table(spark, tables, "labels"))
-    chain = toxicity.fit_chain(docs, labels, ["insult", "contempt", "abuse"])
+    chain = toxicity_chain(docs, _table(spark, tables, "labels"))
     return toxicity.classify(docs, chain).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all others."""
+    return vector_search.nearest(_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def page_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page's URL may be crawled: by rules, else by the pages seen on its host."""
+    pages = _table(spark, tables, "pages")
+    judged = url_reputation.judge_urls(pages, URL_RULES, url_reputation.is_poor_page(F.col("html")))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share")
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The main language of each document, learned from two thirds of the documents."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    field = language.fit_field(docs.where(~held_out).select("text", "lang"))
+    labelled = language.label_documents(docs.select("doc_id", "text"), field)
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data per document: counts of the strict formats, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, tables, "documents"))
+
+    def listed(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    strict = F.filter("spans", lambda s: s["strict"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["strict"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, personal_data.KINDS)
+    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed("spans").alias("spans"))
