@@ -12,28 +12,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsemetrics.llm.batches import with_batch_columns
-from pulsemetrics.llm.words import words_of
+from pulsemetrics.llm.words import mix, words_of
+from pulsemetrics.session import materialize
 
 #: Labelled documents that the chain is fitted on, at most; features, at most.
-TRAINING_DOCS = 20_000
-FEATURES = 500
+TRAINING_DOCS = 10_000
+FEATURES = 200
 #: Least association (G squared) of a word with a category that makes it a feature.
 MIN_ASSOCIATION = 30.0
 FOLDS = 5
 
 
-def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarray:
+def _fit(x: np.ndarray, y: np.ndarray, start: np.ndarray | None = None, penalty: float = 0.1) -> np.ndarray:
     """Weights of a logistic regression with an L2 penalty, by Newton's method; bias last."""
     x = np.column_stack([x, np.ones(len(x))])
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-6
-    w = np.zeros(x.shape[1])
+    w = np.zeros(x.shape[1]) if start is None else start.copy()
     for _ in range(30):
         p = 1 / (1 + np.exp(-(x @ w)))
         slope = x.T @ (p - y) + ridge * w
         step = np.linalg.solve((x.T * np.maximum(p * (1 - p), 1e-9)) @ x + np.diag(ridge), slope)
         w -= step * min(1, 5 / max(1e-12, np.abs(step).max()))
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
     return w
 
@@ -76,9 +77,9 @@ def _characteristic_words(labelled: DataFrame, categories: list[str]) -> np.ndar
         for batch in batches:
             y = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in categories])
             for words in words_of(batch.column("text").to_pylist()):
-                pairs = np.unique(np.column_stack([words.text_of.astype(np.uint64), words.hashes]), axis=0)
-                word, at = np.unique(pairs[:, 1], return_inverse=True)
-                inside = y[words.first + pairs[:, 0].astype(np.int64)]
+                once = np.unique(words.hashes ^ mix(words.text_of.astype(np.uint64)), return_index=True)[1]
+                word, at = np.unique(words.hashes[once], return_inverse=True)
+                inside = y[words.first + words.text_of[once]]
                 columns = [word.view(np.int64), np.bincount(at), *(np.bincount(at, k) for k in inside.T)]
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["word", "n", *sums])
 
@@ -110,7 +111,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chai
     if all are alike, the probabilities are the share of positive labels.
     """
     drawn = labels.where("doc_id is not null").dropna(subset=categories).select("doc_id", *categories)
-    drawn = drawn.orderBy(F.xxhash64("doc_id"), *categories).limit(TRAINING_DOCS)
+    drawn = materialize(drawn.orderBy(F.xxhash64("doc_id"), *categories).limit(TRAINING_DOCS))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     labelled = texts.join(F.broadcast(drawn), "doc_id")
     features = _characteristic_words(labelled, categories)
@@ -135,7 +136,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chai
         weights.append(_fit(known, y[:, k]))
         held_out = np.zeros(len(sample))
         for f in range(FOLDS):
-            held_out[fold == f] = _predict(known[fold == f], _fit(known[fold != f], y[fold != f, k]))
+            held_out[fold == f] = _predict(known[fold == f], _fit(known[fold != f], y[fold != f, k], weights[k]))
         known = np.column_stack([known, held_out])
     return Chain(categories, features, weights, _best_threshold(known[:, -1], y[:, -1]))
 
