@@ -90,7 +90,7 @@ def within(log, lo: dt.datetime | None, hi: dt.datetime | None):
     When the log is stored partitioned by ``event_date`` (the date of ``time``), the same
     bounds are also put on that column, so whole date partitions are pruned before any
     file is opened; inside the kept partitions the ``time`` bounds reach the Parquet
-    row-group filters.
+    row-group filters. The result has the log's own columns, without the partition column.
     """
     out = log.where(in_time_range("time", lo, hi))
     if PARTITION_DATE in log.columns:
@@ -98,7 +98,7 @@ def within(log, lo: dt.datetime | None, hi: dt.datetime | None):
             out = out.where(F.col(PARTITION_DATE) >= date_lit(lo))
         if hi is not None:
             out = out.where(F.col(PARTITION_DATE) <= date_lit(hi))
-    return out
+    return out.drop(PARTITION_DATE)
 
 
 def event_date(time: str | Column = "time") -> Column:

@@ -57,12 +57,28 @@ def seeded_outbox(spark: SparkSession, tables_dir: str, name: str) -> str:
     return path
 
 
-def anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One alert job run: judge the latest closed bucket, publish new alerts, return the alert rows."""
+def anomaly_alerts(
+    spark: SparkSession, tables_dir: str, as_of: str = common.ALERT_AS_OF, outbox: str | None = None
+) -> DataFrame:
+    """One alert job run: judge the latest closed bucket, publish new alerts, return the alert rows.
+
+    Runs that share the path ``outbox`` publish each alert once; without one, a new outbox
+    starts from the stored messages.
+    """
     found = materialize(
-        alerts.anomaly_alerts(common.feed(spark, tables_dir), common.messages(spark, tables_dir), common.ALERT_AS_OF, THRESHOLD)
+        alerts.anomaly_alerts(common.feed(spark, tables_dir), common.messages(spark, tables_dir), as_of, THRESHOLD)
     )
-    publish(alerts.alert_messages(found), seeded_outbox(spark, tables_dir, "alerts"))
+    publish(alerts.alert_messages(found), outbox or seeded_outbox(spark, tables_dir, "alerts"))
+    return found
+
+
+def alerts_from_bucket_history(
+    spark: SparkSession, tables_dir: str, as_of: str = common.ALERT_AS_OF, outbox: str | None = None
+) -> DataFrame:
+    """The alert job fed by the stored bucket history, which spares it the scan of both logs."""
+    history = common.table(spark, tables_dir, "bucket_history")
+    found = materialize(alerts.judge_latest_bucket(history, as_of, THRESHOLD))
+    publish(alerts.alert_messages(found), outbox or seeded_outbox(spark, tables_dir, "alerts"))
     return found
 
 

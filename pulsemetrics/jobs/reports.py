@@ -18,19 +18,23 @@ from pulsemetrics.sinks.outbox import publish
 APP_REPORT_COLUMNS = ["report_date", "metric", "value", "day_ago", "week_ago", "change_day", "change_week"]
 
 
-def feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_report(
+    spark: SparkSession, tables_dir: str, as_of: str = common.REPORT_AS_OF, outbox: str | None = None
+) -> DataFrame:
     """Builds the morning feed report, publishes its text once per run day, returns the report row."""
-    report = materialize(reports.feed_report(common.feed(spark, tables_dir), common.REPORT_AS_OF))
-    publish(reports.report_messages(report, "feed_report", common.REPORT_AS_OF), seeded_outbox(spark, tables_dir, "feed_report"))
+    report = materialize(reports.feed_report(common.feed(spark, tables_dir), as_of))
+    publish(reports.report_messages(report, "feed_report", as_of), outbox or seeded_outbox(spark, tables_dir, "feed_report"))
     return report
 
 
-def app_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def app_report(
+    spark: SparkSession, tables_dir: str, as_of: str = common.REPORT_AS_OF, outbox: str | None = None
+) -> DataFrame:
     """Builds the morning app report, publishes one text once per run day, returns the ten metric rows."""
-    rows = reports.app_report(common.feed(spark, tables_dir), common.messages(spark, tables_dir), common.REPORT_AS_OF)
+    rows = reports.app_report(common.feed(spark, tables_dir), common.messages(spark, tables_dir), as_of)
     rows = materialize(rows)
     text = reports.app_report_text(rows)
-    publish(reports.report_messages(text, "app_report", common.REPORT_AS_OF), seeded_outbox(spark, tables_dir, "app_report"))
+    publish(reports.report_messages(text, "app_report", as_of), outbox or seeded_outbox(spark, tables_dir, "app_report"))
     return rows.orderBy("position").select(*APP_REPORT_COLUMNS)
 
 

@@ -30,31 +30,32 @@ def plan_days(plans: DataFrame) -> DataFrame:
     ).distinct()
 
 
-# Most distinct date ranges turned into one OR of scan filters; beyond it the overall span is scanned.
-MAX_SCAN_RANGES = 64
-
-
 def _plan_ranges(plans: DataFrame) -> tuple[list[tuple[dt.date, dt.date]], int]:
-    """The plans' date ranges merged where they overlap or touch, and the plan-day count.
+    """The dates that any plan covers, merged into ranges, and the plan-day count.
 
-    Reads only the distinct (start, end) pairs of the plan table, a configuration table
-    of a few rows; with more than ``MAX_SCAN_RANGES`` ranges, one overall span is used.
+    Collects distinct dates, which the calendar bounds however many plans there are.
     """
-    pairs = plans.select("start_date", "end_date").distinct().limit(MAX_SCAN_RANGES + 1).collect()
-    n_days = plans.agg(F.sum((F.datediff("end_date", "start_date") + 1) * 2).alias("n")).collect()[0]["n"]
-    spans = sorted((r["start_date"], r["end_date"]) for r in pairs if r["start_date"] and r["end_date"])
-    if len(spans) > MAX_SCAN_RANGES:
-        whole = plans.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).collect()[0]
-        return [(whole["lo"], whole["hi"])], int(n_days or 0)
+    spans = plans.where("start_date <= end_date")
+    days = spans.select(F.explode(F.sequence("start_date", "end_date")).alias("day")).distinct().collect()
+    n_days = spans.agg(F.sum((F.datediff("end_date", "start_date") + 1) * 2).alias("n")).collect()[0]["n"]
     merged: list[tuple[dt.date, dt.date]] = []
-    for lo, hi in spans:
-        if merged and lo <= merged[-1][1] + dt.timedelta(days=1):
-            merged[-1] = (merged[-1][0], max(merged[-1][1], hi))
+    for day in sorted(r["day"] for r in days):
+        if merged and day == merged[-1][1] + dt.timedelta(days=1):
+            merged[-1] = (merged[-1][0], day)
         else:
-            merged.append((lo, hi))
+            merged.append((day, day))
     return merged, int(n_days or 0)
 
 
+def per_plan(table: DataFrame) -> DataFrame:
+    """``table``, with a row per plan, for a join to units by plan name.
+
+    Up to the broadcast limit it goes to every task, so the units of a large plan stay
+    where they are and don't meet in one partition.
+    """
+    return F.broadcast(table) if table.count() <= PLAN_DAYS_BROADCAST_LIMIT else table
+
+
 def _within_ranges(feed: DataFrame, ranges: list[tuple[dt.date, dt.date]]) -> DataFrame:
     """Feed rows inside any of the date ranges; the OR of time ranges reaches the scan."""
     cond = None
@@ -179,7 +180,7 @@ def control_ratios(feed: DataFrame, plans: DataFrame) -> DataFrame:
 
 def attach_control_ratio(units: DataFrame, controls: DataFrame) -> DataFrame:
     """Puts the plan's control CTR on every unit row of the plan."""
-    return units.join(controls, "exp_name", "left")
+    return units.join(per_plan(controls), "exp_name", "left")
 
 
 def linearize(units_with_control: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pulsemetrics.operators.experiments import (
     control_ratios,
     experiment_units,
     linearize,
+    per_plan,
     smoothed_ctr,
 )
 from pulsemetrics.operators.resampling import poisson_bootstrap, sample_groups
@@ -33,7 +34,7 @@ def plan_named(plans: DataFrame, name: str) -> DataFrame:
 
 def units_with_plan(feed: DataFrame, plans: DataFrame) -> DataFrame:
     """Experiment units with their plan's ``group_a`` (control) and ``group_b``."""
-    return experiment_units(feed, plans).join(plans.select("exp_name", "group_a", "group_b"), "exp_name")
+    return experiment_units(feed, plans).join(per_plan(plans.select("exp_name", "group_a", "group_b")), "exp_name")
 
 
 def per_plan_welch(units: DataFrame, plans: DataFrame, value: str) -> DataFrame:
@@ -93,7 +94,7 @@ def bootstrap_ab_test(feed: DataFrame, plans: DataFrame, replicates: int = 2000,
     ab = plans_of_kind(plans, "ab")
     units = units_with_plan(feed, ab)
     boot = poisson_bootstrap(units, ["exp_name", "exp_group"], replicates, seed)
-    boot = boot.join(F.broadcast(ab.select("exp_name", "group_a", "group_b")), "exp_name")
+    boot = boot.join(per_plan(ab.select("exp_name", "group_a", "group_b")), "exp_name")
     paired = boot.groupBy("exp_name", "replicate").agg(
         F.max(F.when(F.col("exp_group") == F.col("group_a"), F.col("ctr"))).alias("ctr_a"),
         F.max(F.when(F.col("exp_group") == F.col("group_b"), F.col("ctr"))).alias("ctr_b"),

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulsemetrics.functions.columns import PARTITION_DATE
+
 FEED_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -87,7 +89,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def _select_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    kept = [PARTITION_DATE] if PARTITION_DATE in df.columns else []
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields] + kept)
 
 
 def bind_feed(df: DataFrame) -> DataFrame:
@@ -139,7 +142,7 @@ def read_message_actions(spark: SparkSession, path: str) -> DataFrame:
         else F.col(f.name)
         for f in MESSAGE_SCHEMA.fields
     ]
-    return raw.select(cols)
+    return raw.select(cols + ([PARTITION_DATE] if PARTITION_DATE in raw.columns else []))
 
 
 def read_experiments(spark: SparkSession, path: str) -> DataFrame:
