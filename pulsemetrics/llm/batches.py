@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,13 +12,17 @@ from pulsemetrics.session import new_work_dir
 
 
 def with_batch_columns(
-    df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array]], fields: list[T.StructField]
+    df: DataFrame,
+    compute: Callable[[pa.RecordBatch], list[pa.Array]],
+    fields: list[T.StructField],
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """``df`` with the columns that ``compute`` returns for each Arrow batch.
 
-    A column of ``df`` that has the name of a new one is replaced.
+    A column of ``df`` that has the name of a new one is replaced. Columns named in ``drop``
+    are there for ``compute`` only, and aren't sent back from Python.
     """
-    new = {f.name.lower() for f in fields}
+    new = {name.lower() for name in (*(f.name for f in fields), *drop)}
     kept = [c for c in df.columns if c.lower() not in new]
     schema = T.StructType([*df.select(*[df[f"`{c}`"] for c in kept]).schema.fields, *fields])
 

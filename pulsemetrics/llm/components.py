@@ -27,6 +27,13 @@ def _to_smallest_below(edges: DataFrame) -> DataFrame:
     return lower.union(smallest.toDF("a", "b")).where("a > b")
 
 
+def _unfinished(edges: DataFrame) -> int:
+    """How many nodes are linked to several smaller ones, or to smaller and larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+    return nodes.where("up > 1 or (up = 1 and n > 1)").count()
+
+
 def components(pairs: DataFrame) -> DataFrame:
     """(node, root) for every node of ``pairs`` but the roots themselves.
 
@@ -36,11 +43,7 @@ def components(pairs: DataFrame) -> DataFrame:
     """
     a, b = pairs.columns
     edges = pairs.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct()
-    before = None
-    while True:
-        edges = stored(edges, "components")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.toDF("node", "root")
-        before = now
-        edges = _to_smallest_below(_to_smallest(edges).distinct()).distinct()
+    edges = stored(edges, "components")
+    while _unfinished(edges):
+        edges = stored(_to_smallest_below(_to_smallest(edges).distinct()).distinct(), "components")
+    return edges.toDF("node", "root")

@@ -95,11 +95,11 @@ def band_keys(docs: DataFrame) -> DataFrame:
         starts = np.concatenate([[0], np.cumsum(filled) * BANDS]).astype(np.int32)
         return [pa.ListArray.from_arrays(starts, pa.array(flat))]
 
-    return with_batch_columns(docs, compute, [T.StructField("bands", T.ArrayType(T.LongType()))]).drop("text")
+    return with_batch_columns(docs, compute, [T.StructField("bands", T.ArrayType(T.LongType()))], drop=["text"])
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts have a Jaccard similarity of at least MIN_SIMILARITY."""
+    """The rows of ``pairs`` (a, b, ...) whose texts are at least MIN_SIMILARITY alike."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
@@ -122,53 +122,61 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         return [pa.array(found, pa.bool_())]
 
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return with_batch_columns(both, compute, [T.StructField("similar", T.BooleanType())]).where("similar").select("a", "b")
+    judged = with_batch_columns(both, compute, [T.StructField("similar", T.BooleanType())], drop=["text_a", "text_b"])
+    return judged.where("similar").drop("similar")
+
+
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """(key, node, size, leader) for buckets of several members; leader is the smallest."""
+    members = nodes.select(F.explode("bands").alias("key"), "node")
+    buckets = members.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
+    return members.join(buckets.where("size > 1"), "key")
 
 
 def _mixed(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members (key, node) of the buckets that still hold several classes, with their root,
-    and the size and smallest node of their bucket."""
-    known = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    buckets = known.groupBy("key").agg(
-        F.count("*").alias("size"), F.min("node").alias("leader"), F.min("root").alias("lo"), F.max("root").alias("hi")
-    )
-    return known.join(buckets.where("lo < hi").drop("lo", "hi"), "key")
+    """Members of the buckets that still hold several classes, with their root."""
+    known = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    buckets = known.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
+    return known.join(buckets.where("lo < hi").select("key"), "key")
 
 
-def similar_classes(rows: DataFrame, docs: DataFrame) -> DataFrame:
+def similar_classes(nodes: DataFrame, docs: DataFrame, links: DataFrame) -> DataFrame:
     """(node, root): the classes that links between similar documents make.
 
-    ``rows`` has a node and its bands; ``docs`` has each node's text. First, all members of a
-    bucket are compared with its smallest. Where that leaves several classes in a bucket,
-    small buckets are compared in full across classes. In large ones some members drawn at
-    random are compared with all others of other classes, each time with new draws, until
-    no bucket gains a link. So the work grows with the size of a bucket, not with its square,
-    even if a passage or a group of copies fills it. Two similar documents that meet in a
-    large bucket of unlike ones also meet in the small buckets of bands that only they share.
+    ``nodes`` has a node and its bands; ``docs`` has each node's text; ``links`` has pairs of
+    nodes that belong together anyway. First, all members of a bucket are compared with its
+    smallest. Where that leaves several classes in a bucket, small buckets are compared in
+    full across classes. In large ones some members drawn at random are compared with all
+    others of other classes, each time with new draws, until no large bucket gains a link.
+    So the work grows with the size of a bucket, not with its square, even if a passage or a
+    group of copies fills it. Two similar documents that meet in a large bucket of unlike
+    ones also meet in the small buckets of bands that only they share.
     """
-    members = rows.select(F.explode("bands").alias("key"), "node")
-    shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key")
-    members = stored(members.join(shared, "key"), "near_dedup")
-    roots = docs.sparkSession.createDataFrame([], "node long, root long")
-    links = None
-    for step in itertools.count():
+    members = stored(_bucket_members(nodes), "near_dedup")
+    pairs = members.where("node > leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    found = _similar(stored(pairs.distinct(), "near_dedup"), docs)
+    roots = components(found.union(links))
+    for step in itertools.count(1):
         mixed = stored(_mixed(members, roots), "near_dedup")
-        if step == 0:
-            pairs = mixed.where("node > leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        else:
-            drawn = F.pmod(F.xxhash64("key", "node", F.lit(step)), "size") < LEADERS
-            leaders = mixed.where(F.when(F.col("size") <= SMALL_BUCKET, F.lit(step == 1)).otherwise(drawn))
-            pairs = (
-                leaders.select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
-                .join(mixed, "key")
-                .where("root != other_root")
-                .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))
-            )
-        found = stored(_similar(stored(pairs.distinct(), "near_dedup"), docs), "near_dedup")
-        if found.isEmpty():
+        is_large = F.col("size") > SMALL_BUCKET
+        drawn = F.pmod(F.xxhash64("key", "node", F.lit(step)), "size") < LEADERS
+        leaders = mixed.where(F.when(is_large, drawn).otherwise(F.lit(step == 1)))
+        pairs = (
+            leaders.select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
+            .join(mixed, "key")
+            .where("root != other_root")
+            .groupBy(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))
+            .agg(F.max(is_large).alias("in_large"))
+        )
+        pairs = stored(pairs, "near_dedup")
+        if pairs.isEmpty():
+            return roots
+        found = stored(_similar(pairs, docs), "near_dedup")
+        gained = found.agg(F.count("*").alias("links"), F.max("in_large").alias("in_large")).first()
+        if gained["links"]:
+            roots = components(roots.union(found.select("a", "b")))
+        if not gained["in_large"]:
             return roots
-        links = found if links is None else links.union(found)
-        roots = components(links)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -185,14 +193,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     digests = [F.xxhash64("text").alias("x"), F.xxhash64(F.lit(1), "text").alias("y")]
     hashed = stored(band_keys(texts.select("*", *digests)), "near_dedup")
-    nodes = hashed.groupBy("x", "y").agg(F.min("doc_id").alias("node"))
-    rows = hashed.withColumnRenamed("doc_id", "node").join(nodes.select("node").distinct(), "node", "left_semi")
-    roots = similar_classes(rows.select("node", "bands"), texts)
-    copies = hashed.join(nodes, ["x", "y"]).select("doc_id", "node")
-    chained = components(
-        copies.where("doc_id > node").select("doc_id", "node").union(roots.select("node", "root"))
-    )
-    ids = docs.select("doc_id")
-    return ids.join(chained.toDF("doc_id", "class_id"), "doc_id", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
+    nodes = hashed.groupBy("x", "y").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
+    copies = stored(hashed.drop("bands").join(nodes.drop("bands"), ["x", "y"]).select("doc_id", "node"), "near_dedup")
+    # A doc_id with several texts links the nodes of all of them.
+    several = copies.groupBy("doc_id").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    links = copies.join(several, "doc_id").where("node > least").select("node", "least")
+    roots = similar_classes(nodes.select("node", "bands"), texts, links)
+    classes = (
+        copies.join(roots, "node", "left")
+        .groupBy("doc_id")
+        .agg(F.min(F.coalesce("root", "node")).alias("class_id"))
     )
+    return docs.select("doc_id").join(classes, "doc_id", "left")
