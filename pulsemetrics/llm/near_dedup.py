@@ -6,7 +6,7 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,9 @@ BANDS, ROWS = 25, 5
 #: Up to this size a bucket is compared in full; in larger ones, so many members at a time
 #: are compared with all others.
 SMALL_BUCKET, LEADERS = 16, 8
+#: A sketch holds this many parts of a text's shingles. Pairs whose sketches agree in a smaller
+#: share of parts aren't read: at a similarity of 0.8, one pair in 30,000 agrees so little.
+PARTS, MIN_AGREEMENT = 256, 0.73
 #: Ids of candidates are broadcast up to this number (16 bytes each), else joined by shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -73,14 +76,42 @@ def _weighted(text: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.nda
     return text[new], shingle[new], 1 + np.log(counts)
 
 
+def sketches(text: np.ndarray, element: np.ndarray, n_texts: int) -> np.ndarray:
+    """For each text PARTS / 16 numbers from which ``_may_be_similar`` estimates a similarity.
+
+    A text's elements are dealt over the parts by their hash. Of each part's smallest element
+    three bits are kept, and a fourth bit tells that there is one. Each run of four numbers
+    holds these bits for 64 parts.
+    """
+    none = np.uint64(2**64 - 1)
+    least = np.full(n_texts * PARTS, none)
+    part = (element % np.uint64(PARTS)).astype(np.int64)
+    np.minimum.at(least, text * PARTS + part, element // np.uint64(PARTS))
+    least = least.reshape(n_texts, PARTS // 64, 1, 64)
+    bits = [(least >> np.uint64(k)) & np.uint64(1) for k in range(3)]
+    packed = np.packbits(np.concatenate([*bits, least != none], axis=2).astype(bool), axis=3, bitorder="little")
+    return packed.view(np.int64).reshape(n_texts, PARTS // 16)
+
+
+def _may_be_similar(a: str, b: str) -> Column:
+    """Whether two sketches agree in a share of MIN_AGREEMENT of the parts that either has."""
+    agree, parts = [], []
+    for i in range(0, PARTS // 16, 4):
+        differ = " | ".join(f"({a}[{i + k}] ^ {b}[{i + k}])" for k in range(3))
+        agree.append(f"bit_count({a}[{i + 3}] & {b}[{i + 3}] & ~({differ}))")
+        parts.append(f"bit_count({a}[{i + 3}] | {b}[{i + 3}])")
+    return F.expr(" + ".join(agree)) >= MIN_AGREEMENT * F.expr(" + ".join(parts))
+
+
 def band_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``bands``, a hash of each band of the text's signature, in place of text.
+    """``docs`` with two columns in place of text: ``bands``, a hash of each band of the text's
+    signature, and ``sketch``.
 
     A text without words has no bands.
     """
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        keys, filled = [], []
+        keys, filled, packed = [], [], [np.empty((0, PARTS // 16), np.int64)]
         for words in words_of(batch.column("text").to_pylist()):
             n = words.last - words.first
             text, element, weight = _weighted(*shingles(words, SHINGLE_WORDS))
@@ -90,12 +121,19 @@ def band_keys(docs: DataFrame) -> DataFrame:
                 key = mix(key * BASE + rows[:, :, k])
             keys.append(key.view(np.int64))
             filled.append(np.diff(words.bounds) > 0)
+            packed.append(sketches(text, element, n))
         filled = np.concatenate([*filled, np.empty(0, bool)])
         flat = np.concatenate([*keys, np.empty((0, BANDS), np.int64)])[filled].ravel()
         starts = np.concatenate([[0], np.cumsum(filled) * BANDS]).astype(np.int32)
-        return [pa.ListArray.from_arrays(starts, pa.array(flat))]
+        packed = np.concatenate(packed)
+        sketch_starts = np.arange(len(packed) + 1, dtype=np.int32) * packed.shape[1]
+        return [
+            pa.ListArray.from_arrays(starts, pa.array(flat)),
+            pa.ListArray.from_arrays(sketch_starts, pa.array(packed.ravel())),
+        ]
 
-    return with_batch_columns(docs, compute, [T.StructField("bands", T.ArrayType(T.LongType()))], drop=["text"])
+    fields = [T.StructField(name, T.ArrayType(T.LongType())) for name in ("bands", "sketch")]
+    return with_batch_columns(docs, compute, fields, drop=["text"])
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -143,11 +181,12 @@ def _mixed(members: DataFrame, roots: DataFrame) -> DataFrame:
 def similar_classes(nodes: DataFrame, docs: DataFrame, links: DataFrame) -> DataFrame:
     """(node, root): the classes that links between similar documents make.
 
-    ``nodes`` has a node and its bands; ``docs`` has each node's text; ``links`` has pairs of
+    ``nodes`` has a node, its bands and sketch; ``docs`` has each node's text; ``links`` has pairs of
     nodes that belong together anyway. First, all members of a bucket are compared with its
     smallest. Where that leaves several classes in a bucket, small buckets are compared in
     full across classes. In large ones some members drawn at random are compared with all
     others of other classes, each time with new draws, until no large bucket gains a link.
+    Texts are read only for pairs whose sketches agree.
     So the work grows with the size of a bucket, not with its square, even if a passage or a
     group of copies fills it. Two similar documents that meet in a large bucket of unlike
     ones also meet in the small buckets of bands that only they share.
@@ -156,15 +195,15 @@ def similar_classes(nodes: DataFrame, docs: DataFrame, links: DataFrame) -> Data
     pairs = members.where("node > leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
     found = _similar(stored(pairs.distinct(), "near_dedup"), docs)
     roots = components(found.union(links))
+    is_large = F.col("size") > SMALL_BUCKET
+    mixed = stored(_mixed(members, roots).join(nodes.select("node", "sketch"), "node"), "near_dedup")
     for step in itertools.count(1):
-        mixed = stored(_mixed(members, roots), "near_dedup")
-        is_large = F.col("size") > SMALL_BUCKET
         drawn = F.pmod(F.xxhash64("key", "node", F.lit(step)), "size") < LEADERS
-        leaders = mixed.where(F.when(is_large, drawn).otherwise(F.lit(step == 1)))
+        leaders = mixed.where(F.when(is_large, drawn).otherwise(F.lit(True)))
         pairs = (
-            leaders.select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
+            leaders.select("key", F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("sketch").alias("other_sketch"))
             .join(mixed, "key")
-            .where("root != other_root")
+            .where((F.col("root") != F.col("other_root")) & _may_be_similar("sketch", "other_sketch"))
             .groupBy(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))
             .agg(F.max(is_large).alias("in_large"))
         )
@@ -177,6 +216,8 @@ def similar_classes(nodes: DataFrame, docs: DataFrame, links: DataFrame) -> Data
             roots = components(roots.union(found.select("a", "b")))
         if not gained["in_large"]:
             return roots
+        # Small buckets have been compared in full.
+        mixed = stored(_mixed(mixed.where(is_large).drop("root"), roots), "near_dedup")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -193,12 +234,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     digests = [F.xxhash64("text").alias("x"), F.xxhash64(F.lit(1), "text").alias("y")]
     hashed = stored(band_keys(texts.select("*", *digests)), "near_dedup")
-    nodes = hashed.groupBy("x", "y").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
-    copies = stored(hashed.drop("bands").join(nodes.drop("bands"), ["x", "y"]).select("doc_id", "node"), "near_dedup")
+    nodes = hashed.groupBy("x", "y").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    copies = stored(hashed.drop("bands", "sketch").join(nodes.select("x", "y", "node"), ["x", "y"]).select("doc_id", "node"), "near_dedup")
     # A doc_id with several texts links the nodes of all of them.
     several = copies.groupBy("doc_id").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     links = copies.join(several, "doc_id").where("node > least").select("node", "least")
-    roots = similar_classes(nodes.select("node", "bands"), texts, links)
+    roots = similar_classes(nodes.select("node", "bands", "sketch"), texts, links)
     classes = (
         copies.join(roots, "node", "left")
         .groupBy("doc_id")
