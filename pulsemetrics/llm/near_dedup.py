@@ -234,7 +234,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     digests = [F.xxhash64("text").alias("x"), F.xxhash64(F.lit(1), "text").alias("y")]
     hashed = stored(band_keys(texts.select("*", *digests)), "near_dedup")
-    nodes = hashed.groupBy("x", "y").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    # Written, so that Spark can split the join below where one text has very many copies.
+    nodes = stored(
+        hashed.groupBy("x", "y").agg(
+            F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
+        ),
+        "near_dedup",
+    )
     copies = stored(hashed.drop("bands", "sketch").join(nodes.select("x", "y", "node"), ["x", "y"]).select("doc_id", "node"), "near_dedup")
     # A doc_id with several texts links the nodes of all of them.
     several = copies.groupBy("doc_id").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")

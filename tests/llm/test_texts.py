@@ -88,6 +88,32 @@ def test_near_copies_share_a_class(spark):
     assert rows == {0: 0, 1: 0, 2: 0, 3: 3, 4: 0, 5: 5, 6: 5, 7: 7, 8: 8, 9: 9, None: None}
 
 
+def plain_classes(texts):
+    """The class of each text of more than five words, by comparing all pairs."""
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    classes = list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if len(x & y) >= 0.8 * len(x | y) and classes[i] != classes[j]:
+                old, new = sorted((classes[i], classes[j]), reverse=True)
+                classes = [new if c == old else c for c in classes]
+    return dict(enumerate(classes))
+
+
+def test_large_groups_of_edited_copies(spark):
+    base, pick = prose(1, 150), random.Random(2)
+    texts = []
+    for _ in range(150):
+        words = list(base)
+        for at in pick.sample(range(150), pick.randint(1, 9)):
+            words[at] = f"new{pick.randrange(10**9)}"
+        texts.append(" ".join(words))
+    rows = near_dedup.near_duplicates(table(spark, texts)).collect()
+    expected = plain_classes(texts)
+    assert 1 < len(set(expected.values())) < 150
+    assert {r["doc_id"]: r["class_id"] for r in rows} == expected
+
+
 def test_empty_table_of_documents(spark):
     docs = table(spark, [])
     assert near_dedup.near_duplicates(docs).count() == 0
