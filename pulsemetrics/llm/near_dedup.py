@@ -23,8 +23,8 @@ BANDS, ROWS = 25, 5
 #: are compared with all others.
 SMALL_BUCKET, LEADERS = 16, 8
 #: A sketch holds this many parts of a text's shingles. Pairs whose sketches agree in a smaller
-#: share of parts aren't read: at a similarity of 0.8, one pair in 30,000 agrees so little.
-PARTS, MIN_AGREEMENT = 256, 0.73
+#: share of parts aren't read: at a similarity of 0.8, the limit is over 4 standard deviations away.
+PARTS, MIN_AGREEMENT = 1024, 0.76
 #: Ids of candidates are broadcast up to this number (16 bytes each), else joined by shuffle.
 BROADCAST_IDS = 2_000_000
 
