@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ SMALL_BUCKET, LEADERS = 16, 8
 #: A sketch holds this many parts of a text's shingles. Pairs whose sketches agree in a smaller
 #: share of parts aren't read: at a similarity of 0.8, the limit is over 4 standard deviations away.
 PARTS, MIN_AGREEMENT = 1024, 0.76
+#: Shingles are ordered by how often their hash modulo this number occurs.
+COUNTED_VALUES = 1 << 20
 #: Ids of candidates are broadcast up to this number (16 bytes each), else joined by shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -178,6 +181,88 @@ def _mixed(members: DataFrame, roots: DataFrame) -> DataFrame:
     return known.join(buckets.where("lo < hi").select("key"), "key")
 
 
+def _distinct_shingles(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The number of texts in each chunk, and their distinct shingles with each one's text."""
+    for words in words_of(texts):
+        text, shingle, _ = _weighted(*shingles(words, SHINGLE_WORDS))
+        yield words.last - words.first, text, shingle
+
+
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many distinct shingles of the texts fall on each hash modulo COUNTED_VALUES."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTED_VALUES, np.int64)
+        for batch in batches:
+            for _, _, shingle in _distinct_shingles(batch.column("text").to_pylist()):
+                np.add.at(counts, (shingle % np.uint64(COUNTED_VALUES)).astype(np.int64), 1)
+        value = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(value), pa.array(counts[value])], names=["value", "n"])
+
+    sums = texts.select("text").mapInArrow(count, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTED_VALUES, np.int64)
+    counts[sums["value"].to_numpy()] = sums["n"].to_numpy()
+    return counts
+
+
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """(node, n, key, short) for the rarest shingles (key) of each text of n shingles.
+
+    Two similar texts have a key in common that is ``short`` in the one with fewer shingles.
+    That follows from their common shingles, at least MIN_SIMILARITY of the larger text and
+    2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY) of the smaller one: before the first of them, in
+    any order of all shingles, each text has only what it doesn't share. With rare shingles
+    first, texts that share no more than a common passage rarely meet.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts))
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        sizes, shorts, keys, kept = [], [], [], []
+        for n_texts, text, shingle in _distinct_shingles(batch.column("text").to_pylist()):
+            often = shared.value[(shingle % np.uint64(COUNTED_VALUES)).astype(np.int64)]
+            order = np.lexsort((shingle, often, text))
+            text, shingle = text[order], shingle[order]
+            n = np.bincount(text, minlength=n_texts)
+            long = n - np.ceil(MIN_SIMILARITY * n - 1e-6).astype(np.int64) + 1
+            short = n - np.ceil(2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY) * n - 1e-6).astype(np.int64) + 1
+            keep = np.arange(len(text)) - (np.cumsum(n) - n)[text] < long[text]
+            sizes.append(n)
+            shorts.append(short)
+            keys.append(shingle[keep].view(np.int64))
+            kept.append(np.bincount(text[keep], minlength=n_texts))
+        none = np.empty(0, np.int64)
+        starts = np.concatenate([[0], np.cumsum(np.concatenate([*kept, none]))]).astype(np.int32)
+        return [
+            pa.array(np.concatenate([*sizes, none])),
+            pa.array(np.concatenate([*shorts, none])),
+            pa.ListArray.from_arrays(starts, pa.array(np.concatenate([*keys, none]))),
+        ]
+
+    fields = [T.StructField("n", T.LongType()), T.StructField("n_short", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType()))]
+    rare = with_batch_columns(texts, compute, fields, drop=["text"])
+    return rare.select("node", "n", "n_short", F.posexplode("keys").alias("at", "key")).select(
+        "node", "n", "key", (F.col("at") < F.col("n_short")).alias("short")
+    )
+
+
+def _missing_links(ids: DataFrame, roots: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(a, b) for all similar documents of different classes among ``ids`` (node)."""
+    texts = docs.withColumnRenamed("doc_id", "node").join(ids, "node", "left_semi")
+    rare = stored(_rare_shingles(texts), "near_dedup")
+    known = rare.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    keys = known.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.max("short").alias("any_short"))
+    met = known.join(keys.where("lo < hi and any_short").select("key"), "key").join(nodes.select("node", "sketch"), "node")
+    met = stored(met, "near_dedup")
+    shorter = met.where("short").select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "root", "sketch")))
+    pairs = (
+        shorter.join(met, "key")
+        .where((F.col("root") != F.col("other_root")) & F.col("other_n").between(MIN_SIMILARITY * F.col("n") - 1e-6, F.col("n")))
+        .where(_may_be_similar("sketch", "other_sketch"))
+        .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b"))
+    )
+    return _similar(stored(pairs.distinct(), "near_dedup"), docs)
+
+
 def similar_classes(nodes: DataFrame, docs: DataFrame, links: DataFrame) -> DataFrame:
     """(node, root): the classes that links between similar documents make.
 
@@ -186,10 +271,9 @@ def similar_classes(nodes: DataFrame, docs: DataFrame, links: DataFrame) -> Data
     smallest. Where that leaves several classes in a bucket, small buckets are compared in
     full across classes. In large ones some members drawn at random are compared with all
     others of other classes, each time with new draws, until no large bucket gains a link.
-    Texts are read only for pairs whose sketches agree.
-    So the work grows with the size of a bucket, not with its square, even if a passage or a
-    group of copies fills it. Two similar documents that meet in a large bucket of unlike
-    ones also meet in the small buckets of bands that only they share.
+    That joins groups of copies by few comparisons. What is then left in large buckets of
+    several classes is compared wherever two documents share a rare shingle, which all similar
+    ones do. Texts are read only for pairs whose sketches agree.
     """
     members = stored(_bucket_members(nodes), "near_dedup")
     pairs = members.where("node > leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
@@ -209,15 +293,19 @@ def similar_classes(nodes: DataFrame, docs: DataFrame, links: DataFrame) -> Data
         )
         pairs = stored(pairs, "near_dedup")
         if pairs.isEmpty():
-            return roots
+            break
         found = stored(_similar(pairs, docs), "near_dedup")
         gained = found.agg(F.count("*").alias("links"), F.max("in_large").alias("in_large")).first()
         if gained["links"]:
             roots = components(roots.union(found.select("a", "b")))
-        if not gained["in_large"]:
-            return roots
         # Small buckets have been compared in full.
         mixed = stored(_mixed(mixed.where(is_large).drop("root"), roots), "near_dedup")
+        if not gained["in_large"]:
+            break
+    rest = stored(mixed.where(is_large).select("node").distinct(), "near_dedup")
+    if rest.isEmpty():
+        return roots
+    return components(roots.union(_missing_links(rest, roots, nodes, docs)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

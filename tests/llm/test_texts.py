@@ -114,6 +114,17 @@ def test_large_groups_of_edited_copies(spark):
     assert {r["doc_id"]: r["class_id"] for r in rows} == expected
 
 
+def test_similar_pages_among_many_of_one_template(spark):
+    template = " ".join(f"t{i}" for i in range(160))
+    # Pages 2k and 2k + 1 share 12 more words for k < 80; all others share the template only.
+    texts = []
+    for i in range(3000):
+        shared = i // 2 if i < 160 else f"{i}x"
+        texts.append(" ".join([template, *(f"s{shared}y{k}" for k in range(12)), *(f"o{i}y{k}" for k in range(14))]))
+    rows = near_dedup.near_duplicates(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in rows} == {i: i - i % 2 if i < 160 else i for i in range(3000)}
+
+
 def test_empty_table_of_documents(spark):
     docs = table(spark, [])
     assert near_dedup.near_duplicates(docs).count() == 0
