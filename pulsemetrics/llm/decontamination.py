@@ -27,10 +27,11 @@ def template_words(text: Column) -> Column:
     """The words of a text in lower case; those that start with MARK are placeholders: its
     next character tells the type, and the value follows.
 
-    Numbers are n, units after a number u, and capitalised words within a sentence p.
+    Numbers are n, units after a number u, and capitalised words p. Those at the start of a
+    sentence count too, as a name there looks like any other word.
     """
     text = F.coalesce(text, F.lit(""))
-    text = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:] )(\p{Lu}\p{L}+)", f"{MARK}p$1")
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{M}\p{N}])(\p{Lu}\p{L}+)", f"{MARK}p$1")
     text = F.regexp_replace(text, r"(?<![\p{L}\p{N}.,])(\p{N}+(?:[.,]\p{N}+)*)", f"{MARK}n$1")
     text = F.regexp_replace(text, rf"(?<=\p{{N}} ?)(?i)({UNITS})(?![\p{{L}}\p{{N}}])", f" {MARK}u$1")
     words = F.split(F.lower(text), rf"(?:[^\p{{L}}\p{{M}}\p{{N}}.,{MARK}]|[.,](?!\p{{N}}))+")
@@ -41,41 +42,75 @@ def _is_slot(word: Column) -> Column:
     return F.startswith(word, F.lit(MARK))
 
 
+def _is_name(word: Column) -> Column:
+    return F.startswith(word, F.lit(f"{MARK}p"))
+
+
+def _value(word: Column) -> Column:
+    """The word as written, in lower case."""
+    return F.when(_is_slot(word), F.substring(word, 3, 1_000_000)).otherwise(word)
+
+
 def with_windows(texts: DataFrame) -> DataFrame:
-    """``texts`` with words, and windows: the hash of each run of WINDOW_WORDS template words.
+    """``texts`` with words, and the hashes of each run of WINDOW_WORDS template words: in
+    windows with placeholders for names, in named with the names as they are.
 
     Hashes of 1, 2 and 4 words are combined in pairs, so a window costs three hashes. Texts
     with fewer words have no window. Explode the windows with an outer generator: for others
     Spark repeats the whole expression in a filter on empty arrays.
     """
     df = texts.withColumn("words", template_words(F.col("text"))).drop("text")
-    df = df.withColumn(
-        "windows", F.transform("words", lambda w: F.xxhash64(F.when(_is_slot(w), F.left(w, F.lit(2))).otherwise(w)))
+    kind = F.transform("words", lambda w: F.xxhash64(F.when(_is_slot(w), F.left(w, F.lit(2))).otherwise(w)))
+    named = F.transform(
+        "words", lambda w: F.xxhash64(F.when(_is_slot(w) & ~_is_name(w), F.left(w, F.lit(2))).otherwise(_value(w)))
     )
+    df = df.withColumns({"windows": kind, "named": named})
     width = 1
     while width < WINDOW_WORDS:
-        left = F.greatest(F.size("windows") - width, F.lit(0))
-        df = df.withColumn(
-            "windows",
-            F.zip_with(F.slice("windows", 1, left), F.slice("windows", 1 + width, left), lambda a, b: F.xxhash64(a, b)),
+        left = F.greatest(F.size("words") - (2 * width - 1), F.lit(0))
+        df = df.withColumns(
+            {
+                c: F.zip_with(F.slice(c, 1, left), F.slice(c, 1 + width, left), lambda a, b: F.xxhash64(a, b))
+                for c in ("windows", "named")
+            }
         )
         width *= 2
     return df
 
 
 def _placed_windows(texts: DataFrame, key: str) -> DataFrame:
-    """One row per window: its position, hash, and slots, the placeholders in it."""
+    """One row per window: its position, both hashes, and its words."""
     placed = F.transform(
         "windows",
         lambda window, at: F.struct(
             at.alias("at"),
             window.alias("window"),
-            F.filter(F.slice("words", at + 1, WINDOW_WORDS), _is_slot).alias("slots"),
+            F.get("named", at).alias("named"),
+            F.slice("words", at + 1, WINDOW_WORDS).alias("words"),
         ),
     )
     return with_windows(texts).select(key, F.inline_outer(placed))
 
 
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """(item_id, item_at, clear, slots, window) for each hash by which an item can be found.
+
+    A hash with too many placeholders says too little. ``clear`` tells whether the window can
+    be found with other names. Slots have the offset and value of each placeholder.
+    """
+    placed = _placed_windows(benchmark.where("item_id is not null").select("item_id", "text"), "item_id")
+    most = WINDOW_WORDS - MIN_PLAIN_WORDS
+    clear = F.size(F.filter("words", _is_slot)) <= most
+    clear_named = F.size(F.filter("words", lambda w: _is_slot(w) & ~_is_name(w))) <= most
+    slots = F.filter(
+        F.transform("words", lambda w, k: F.struct(k.alias("k"), _value(w).alias("value"), _is_slot(w).alias("is_slot"))),
+        lambda s: s["is_slot"],
+    )
+    hashes = F.when(clear, F.array_distinct(F.array("window", "named"))).when(clear_named, F.array("named"))
+    items = placed.select("item_id", F.col("at").alias("item_at"), clear.alias("clear"), slots.alias("slots"), F.explode_outer(hashes).alias("window"))
+    return items.where("window is not null")
+
+
 def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
@@ -83,38 +118,45 @@ def _small(df: DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, coverage, rewritten) for each benchmark item found in a document.
 
-    coverage is the share of the item's windows that the document holds in the same order and
-    distance. An occurrence counts only if its slots are consistent: equal values of the item
-    stand for equal values in the document, and different ones for different ones. rewritten
-    tells whether a value differs. Items shorter than a window are never found. Null texts
-    and rows without an id hold nothing; rows that share an id are taken together.
+    coverage is the share of the item's windows that the document holds in the same
+    order and distance.
+    Equal values of the item must stand for equal values in the document, and different ones
+    for different ones. rewritten tells whether a value differs. Items shorter than a window are never found. Null texts and rows
+    without an id hold nothing; rows that share an id are taken together.
     """
-    items = _placed_windows(benchmark.where("item_id is not null").select("item_id", "text"), "item_id")
-    items = items.where(F.size("slots") <= WINDOW_WORDS - MIN_PLAIN_WORDS).withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
+    items = materialize(_item_windows(benchmark))
     known = _small(items.select("window").distinct())
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    windows = with_windows(texts).select("doc_id", F.explode_outer("windows").alias("window"))
+    windows = with_windows(texts).select("doc_id", F.explode_outer(F.array_union("windows", "named")).alias("window"))
     suspects = windows.join(known, "window", "left_semi").select("doc_id").distinct()
     suspects = _small(materialize(suspects))
-    found = (
-        _placed_windows(texts.join(suspects, "doc_id", "left_semi"), "doc_id")
-        .join(_small(items), "window")
-        .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(
-            F.count_distinct("item_at").alias("n_found"),
-            F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
-        )
+    placed = _placed_windows(texts.join(suspects, "doc_id", "left_semi"), "doc_id")
+    placed = placed.select(
+        "doc_id", "at", F.transform("words", _value).alias("words"), F.explode_outer(F.array_distinct(F.array("window", "named"))).alias("window")
+    )
+    pairs = F.transform(
+        "slots",
+        lambda s: F.struct((F.col("item_at") + s["k"]).alias("place"), s["value"].alias("item"), F.get("words", s["k"]).alias("doc")),
+    )
+    met = placed.join(_small(items), "window").select(
+        "doc_id", "item_id", "item_at", "clear", (F.col("at") - F.col("item_at")).alias("shift"), pairs.alias("pairs")
     )
-    consistent = (F.size("pairs") == F.size(F.array_distinct("pairs.item_slots"))) & (
-        F.size("pairs") == F.size(F.array_distinct("pairs.slots"))
+    found = met.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("item_at", "clear", "pairs")).alias("met"))
+    values = F.array_distinct(F.transform(F.flatten("met.pairs"), lambda p: F.struct(p["item"].alias("item"), p["doc"].alias("doc"))))
+    found = found.withColumn("values", values)
+    n_values = F.size("values")
+    found = found.where((n_values == F.size(F.array_distinct("values.item"))) & (n_values == F.size(F.array_distinct("values.doc"))))
+    lengths = items.groupBy("item_id").agg(
+        F.count_distinct("item_at").alias("n_windows"), F.count_distinct(F.when(F.col("clear"), F.col("item_at"))).alias("n_clear")
     )
-    lengths = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows"))
+    n_found = F.size(F.array_distinct("met.item_at"))
+    n_found_clear = F.size(F.array_distinct(F.filter("met", lambda m: m["clear"])["item_at"]))
+    share_clear = F.when(F.col("n_clear") > 0, n_found_clear / F.col("n_clear"))
     return (
-        found.where(consistent)
-        .join(lengths, "item_id")
-        .withColumn("coverage", F.col("n_found") / F.col("n_windows"))
+        found.join(lengths, "item_id")
+        .withColumn("coverage", F.greatest(n_found / F.col("n_windows"), share_clear))
         .where(F.col("coverage") >= MIN_COVERAGE)
-        .withColumn("rewritten", F.exists("pairs", lambda p: p["item_slots"] != p["slots"]))
+        .withColumn("rewritten", F.exists(F.flatten("met.pairs"), lambda p: p["item"] != p["doc"]))
         .groupBy("doc_id", "item_id")
         .agg(F.max("coverage").alias("coverage"), F.min("rewritten").alias("rewritten"))
     )

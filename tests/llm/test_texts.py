@@ -145,6 +145,18 @@ def test_rewritten_questions_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"], r["rewritten"]) for r in rows) == [(0, 7, False), (1, 7, True)]
 
 
+def leaks_of(spark, item, texts):
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return sorted(r["doc_id"] for r in decontamination.find_leaks(table(spark, texts), benchmark).collect())
+
+
+def test_questions_with_other_names_or_in_lower_case(spark):
+    item = "Tom has 12 red apples in a basket. Tom gives 5 of the apples to Anna. Tom then eats 2 more. How many apples are left?"
+    named = "Then Anna met Boris near Paris and Clara saw David with Emil in Rome while Frida took Georg to Hanna."
+    assert leaks_of(spark, item, [item.replace("Tom", "Ben"), item.lower(), "Tom has 12 red apples in a basket."]) == [0, 1]
+    assert leaks_of(spark, named, [named.lower(), named.upper()]) == [0, 1]
+
+
 def test_toxicity_of_new_documents(spark):
     # Made-up documents: plain words, and an insult in every fourth.
     insults = ["idiot", "scum", "moron", "trash"]
