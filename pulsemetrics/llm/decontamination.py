@@ -6,7 +6,7 @@ a rewritten question changes. Windows of template words are joined by their hash
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemetrics.session import materialize
@@ -16,6 +16,8 @@ WINDOW_WORDS = 8
 MIN_PLAIN_WORDS = 4
 #: Share of a question's windows that a document must hold.
 MIN_COVERAGE = 0.5
+#: So many words may be added or left out between two windows of an occurrence.
+MAX_SHIFT = 8
 #: Window hashes or document ids are broadcast up to this number, else joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -118,8 +120,8 @@ def _small(df: DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, coverage, rewritten) for each benchmark item found in a document.
 
-    coverage is the share of the item's windows that the document holds in the same
-    order and distance.
+    coverage is the share of the item's windows that the document holds in about the same
+    order and distance: words may be added or left out between them, up to MAX_SHIFT at a time.
     Equal values of the item must stand for equal values in the document, and different ones
     for different ones. rewritten tells whether a value differs. Items shorter than a window are never found. Null texts and rows
     without an id hold nothing; rows that share an id are taken together.
@@ -141,7 +143,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     met = placed.join(_small(items), "window").select(
         "doc_id", "item_id", "item_at", "clear", (F.col("at") - F.col("item_at")).alias("shift"), pairs.alias("pairs")
     )
-    found = met.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("item_at", "clear", "pairs")).alias("met"))
+    by_shift = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    met = met.withColumn("apart", (F.col("shift") - F.lag("shift").over(by_shift) > MAX_SHIFT).cast("int"))
+    met = met.withColumn("part", F.coalesce(F.sum("apart").over(by_shift), F.lit(0)))
+    found = met.groupBy("doc_id", "item_id", "part").agg(F.collect_set(F.struct("item_at", "clear", "pairs")).alias("met"))
     values = F.array_distinct(F.transform(F.flatten("met.pairs"), lambda p: F.struct(p["item"].alias("item"), p["doc"].alias("doc"))))
     found = found.withColumn("values", values)
     n_values = F.size("values")

@@ -157,6 +157,12 @@ def test_questions_with_other_names_or_in_lower_case(spark):
     assert leaks_of(spark, named, [named.lower(), named.upper()]) == [0, 1]
 
 
+def test_questions_with_a_word_more_or_less(spark):
+    words = prose(3, 30)
+    more, less = [*words[:15], "really", *words[15:]], words[:14] + words[15:]
+    assert leaks_of(spark, " ".join(words), [" ".join(more), " ".join(less), " ".join(words[:15])]) == [0, 1]
+
+
 def test_toxicity_of_new_documents(spark):
     # Made-up documents: plain words, and an insult in every fourth.
     insults = ["idiot", "scum", "moron", "trash"]
