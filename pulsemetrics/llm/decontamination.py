@@ -117,13 +117,24 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def _agreed(pairs: Column) -> Column:
+    """Those of ``pairs`` (place, item, doc) whose item value stands for this document value in
+    more than half of its places."""
+    return F.filter(
+        pairs,
+        lambda p: 2 * F.size(F.filter(pairs, lambda q: (q["item"] == p["item"]) & (q["doc"] == p["doc"])))
+        > F.size(F.filter(pairs, lambda q: q["item"] == p["item"])),
+    )
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, coverage, rewritten) for each benchmark item found in a document.
 
     coverage is the share of the item's windows that the document holds in about the same
     order and distance: words may be added or left out between them, up to MAX_SHIFT at a time.
-    Equal values of the item must stand for equal values in the document, and different ones
-    for different ones. rewritten tells whether a value differs. Items shorter than a window are never found. Null texts and rows
+    Equal values of the item must stand for equal values in the document. Where one stands for
+    several, windows count only with the one that it has in most places. rewritten tells
+    whether a value differs. Items shorter than a window are never found. Null texts and rows
     without an id hold nothing; rows that share an id are taken together.
     """
     items = materialize(_item_windows(benchmark))
@@ -147,10 +158,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     met = met.withColumn("apart", (F.col("shift") - F.lag("shift").over(by_shift) > MAX_SHIFT).cast("int"))
     met = met.withColumn("part", F.coalesce(F.sum("apart").over(by_shift), F.lit(0)))
     found = met.groupBy("doc_id", "item_id", "part").agg(F.collect_set(F.struct("item_at", "clear", "pairs")).alias("met"))
-    values = F.array_distinct(F.transform(F.flatten("met.pairs"), lambda p: F.struct(p["item"].alias("item"), p["doc"].alias("doc"))))
-    found = found.withColumn("values", values)
-    n_values = F.size("values")
-    found = found.where((n_values == F.size(F.array_distinct("values.item"))) & (n_values == F.size(F.array_distinct("values.doc"))))
+    found = found.withColumn("agreed", _agreed(F.array_distinct(F.flatten("met.pairs"))))
+    found = found.withColumn("met", F.filter("met", lambda m: F.size(F.array_except(m["pairs"], F.col("agreed"))) == 0))
     lengths = items.groupBy("item_id").agg(
         F.count_distinct("item_at").alias("n_windows"), F.count_distinct(F.when(F.col("clear"), F.col("item_at"))).alias("n_clear")
     )

@@ -163,6 +163,13 @@ def test_questions_with_a_word_more_or_less(spark):
     assert leaks_of(spark, " ".join(words), [" ".join(more), " ".join(less), " ".join(words[:15])]) == [0, 1]
 
 
+def test_questions_in_which_values_became_equal_or_one_disagrees(spark):
+    item = "a box holds 12 pens and 3 cups, so after we add 4 pens to the box and take 3 cups out of it, how many of the 3 cups and all the pens are still there"
+    equal = item.replace("12", "5").replace("3", "5")
+    one_differs = item.replace("3 cups", "7 cups", 1)
+    assert leaks_of(spark, item, [equal, one_differs]) == [0, 1]
+
+
 def test_toxicity_of_new_documents(spark):
     # Made-up documents: plain words, and an insult in every fourth.
     insults = ["idiot", "scum", "moron", "trash"]
