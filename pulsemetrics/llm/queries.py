@@ -80,7 +80,8 @@ URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/"
 def page_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page's URL may be crawled: by rules, else by the pages seen on its host."""
     pages = _table(spark, tables, "pages")
-    judged = url_reputation.judge_urls(pages, URL_RULES, url_reputation.is_poor_page(F.col("html")))
+    bad = url_reputation.has_junk_word(F.col("url")) | url_reputation.is_poor_page(F.col("html"))
+    judged = url_reputation.judge_urls(pages, URL_RULES, bad)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share")
 
 

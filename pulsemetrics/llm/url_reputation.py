@@ -20,6 +20,9 @@ BOUND_WIDTH = 1.645
 #: Suffixes of two labels under which domains are registered.
 TWO_LABEL_SUFFIXES = ["ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "net.au", "org.au", "org.uk"]
 
+#: Words of a URL that mark gambling, pill shops, adult pages, spam and advertising.
+JUNK_WORDS = ["ads", "adult", "bets", "casino", "pills", "spam"]
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z in lower case) and path of a URL; both empty if it is null or has no ://."""
@@ -50,6 +53,12 @@ def is_poor_page(html: Column) -> Column:
     return (F.size(words) < 30) | (F.size(F.array_distinct(words)) < 0.2 * F.size(words))
 
 
+def has_junk_word(url: Column) -> Column:
+    """Whether one of JUNK_WORDS is a word of the URL's host or path."""
+    words = F.split(F.lower(F.concat_ws("/", *host_and_path(url))), r"[^\p{L}\p{N}]+")
+    return F.arrays_overlap(words, F.array(*map(F.lit, JUNK_WORDS)))
+
+
 def _strength(children: DataFrame) -> float:
     """How many pages the parent's share is worth as a prior, by the method of moments."""
     error = (F.col("bad") / F.col("n") - F.col("prior")) ** 2 * F.col("n")

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from pulsemetrics.llm import url_reputation, vector_search
+from pulsemetrics.llm import queries, url_reputation, vector_search
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -48,3 +48,13 @@ def test_rules_then_reputation(spark):
     assert (rows["https://x.a.net/en/1#t"]["rule"], rows["https://x.a.net/en/1#t"]["verdict"]) == ("a.net/en/", "allow")
     assert (rows["https://x.a.net/de/"]["rule"], rows["https://xa.net"]["rule"]) == ("net/", None)
     assert (rows[None]["host"], rows["no url"]["path"]) == ("", "")
+
+
+def test_hosts_with_junk_words_are_blocked(spark, tmp_path):
+    # Made-up pages whose text is fine everywhere.
+    html = " ".join(f"word{i}" for i in range(50))
+    hosts = ["www.casino-win.example.com", "news.example.com", "spamalot.example.org"]
+    pages = [(k * 100 + i, f"http://{host}/en/{i}?from=casino", html) for k, host in enumerate(hosts) for i in range(30)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    rows = queries.page_url_verdicts(spark, str(tmp_path)).collect()
+    assert {(r["host"], r["verdict"]) for r in rows} == {*zip(hosts, ["block", "allow", "allow"])}
