@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,6 +142,30 @@ def _lexicon(hashes: np.ndarray, label: np.ndarray, size: int) -> tuple[np.ndarr
     return word[keep], counts[keep].argmax(axis=1)
 
 
+def _training_rows(docs: DataFrame) -> list[Row]:
+    """About TRAINING_DOCS different texts of ``docs`` (text, lang), from all languages.
+
+    Languages get equal numbers, and what a rare one can't fill goes to the others. Within a
+    language the hash of the text decides, so the place in the table doesn't matter.
+    """
+    hashed = docs.withColumn("hash", F.xxhash64("text"))
+    counts = hashed.groupBy("lang").agg(F.approx_count_distinct("hash", 0.02).alias("n")).collect()
+    left, quotas = TRAINING_DOCS, []
+    for i, r in enumerate(sorted(counts, key=lambda r: r["n"])):
+        quota = max(1, left // (len(counts) - i))
+        left -= min(quota, r["n"])
+        # Somewhat more are drawn than wanted, as the draw varies.
+        quotas.append((r["lang"], quota, (1.2 * quota + 20) / r["n"]))
+    if not quotas:
+        return []
+    shares = docs.sparkSession.createDataFrame(quotas, "lang string, quota long, share double")
+    drawn = hashed.join(F.broadcast(shares), "lang").where(F.pmod("hash", F.lit(1 << 40)) < F.col("share") * (1 << 40))
+    drawn = drawn.groupBy("lang", "quota", "hash").agg(F.min("text").alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("hash", F.lit(1 << 40)), "hash"))
+    rows = drawn.withColumn("place", place).where("place <= quota").select("lang", "place", "text").collect()
+    return sorted(rows, key=lambda r: (r["lang"], r["place"]))
+
+
 def fit_field(docs: DataFrame) -> LanguageField:
     """Learns from ``docs`` (text, lang), a bounded sample of which goes to the driver.
 
@@ -150,8 +174,7 @@ def fit_field(docs: DataFrame) -> LanguageField:
     text or lang teach nothing.
     """
     usable = docs.where("text is not null and lang is not null").where(F.char_length("text") <= TRAINING_CHARS)
-    share = 1.2 * TRAINING_DOCS / max(1, usable.count())
-    rows = usable.where(F.rand(seed=3) < share).select("text", "lang").limit(TRAINING_DOCS).collect()
+    rows = _training_rows(usable.select("text", "lang"))
     languages = sorted({r["lang"] for r in rows})
     size = max(1, len(languages))
     field = LanguageField(

@@ -198,6 +198,12 @@ def test_languages_within_a_text(spark):
     assert 0.7 < rows[2]["score"] < 0.9
 
 
+def test_rare_language_at_the_end_of_a_table_is_learned(spark):
+    rows = [(f"{lang} {' '.join(prose(i, 5))}", lang) for lang in ("en", "es") for i in range(4000)]
+    docs = spark.createDataFrame([*rows, ("der einzige deutsche Text", "de")], "text string, lang string")
+    assert language.fit_field(docs).languages == ["de", "en", "es"]
+
+
 def test_personal_data_in_strict_formats(spark):
     # Made-up data: no address, card or number here belongs to anyone.
     patterns = {
