@@ -10,7 +10,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemetrics.llm import byte_bpe, decontamination, language, line_dedup, near_dedup, personal_data, token_counts, toxicity, url_reputation, vector_search
+from pulsemetrics.llm import (
+    byte_bpe,
+    decontamination,
+    language,
+    line_dedup,
+    merkle,
+    near_dedup,
+    personal_data,
+    sharding,
+    token_counts,
+    toxicity,
+    url_reputation,
+    vector_search,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -108,3 +122,44 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
 
     counts = map(count, personal_data.KINDS)
     return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, on a grid of 1/64."""
+    return whitening.whiten(_table(spark, tables, "embeddings"), components=32, scale=64)
+
+
+def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's leaf and proof, checked against a copy in which half of the documents
+    have lost their line breaks."""
+    docs = _table(spark, tables, "documents")
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    text = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    manifest = merkle.build_manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], observed={"text": text})
+    folded = manifest.withColumn("folded_root", merkle.fold("observed_leaf", "path"))
+    return folded.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.proof_digest("path").alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """The shard of each document, of 40 with nearly equal numbers of bytes.
+
+    Documents are ordered by a hash of their text, so equal texts lie together.
+    """
+    text = F.coalesce("text", F.lit(""))
+    sizes = _table(spark, tables, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    return sharding.shard_by_size(sizes, 40, F.col("text_hash")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
