@@ -17,7 +17,11 @@ from pulsemetrics.llm.batches import with_batch_columns
 from pulsemetrics.llm.pieces import as_characters, split_pieces
 
 #: Pre-tokens whose ids a worker remembers; past this number it starts anew.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 150_000
+#: Bytes of texts or ids that a worker turns into Python objects at a time.
+PART_BYTES = 4_000_000
+#: Ids of one document that are decoded at a time.
+DECODED_IDS = 100_000
 
 
 class _PieceIds(dict):
@@ -31,15 +35,31 @@ class _PieceIds(dict):
         return ids
 
 
-class ByteBpe:
-    """The tokenizer of a rank file: one base64 token and its rank, which is its id, per line."""
+def _ranks(file: bytes) -> dict[bytes, int]:
+    """Ranks by token, from one base64 token and its rank, which is its id, per line."""
+    lines = (line.split() for line in file.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
 
-    def __init__(self, ranks: bytes):
-        lines = (line.split() for line in ranks.splitlines() if line.strip())
-        rank_of = {base64.b64decode(token): int(rank) for token, rank in lines}
+
+class ByteTable:
+    """The bytes of each token id."""
+
+    def __init__(self, rank_of: dict[bytes, int]):
         self.token = [b""] * (max(rank_of.values(), default=-1) + 1)
         for token, rank in rank_of.items():
             self.token[rank] = token
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """Joins the tokens' bytes; few ids at a time become Python objects."""
+        parts = (ids[i : i + DECODED_IDS].tolist() for i in range(0, len(ids), DECODED_IDS))
+        return b"".join(b"".join(map(self.token.__getitem__, part)) for part in parts)
+
+
+class ByteBpe(ByteTable):
+    """The tokenizer of a rank file."""
+
+    def __init__(self, rank_of: dict[bytes, int]):
+        super().__init__(rank_of)
         name = {token: as_characters(token) for token in rank_of}
         # Any two tokens may merge if together they make a token; the lowest rank goes first.
         merges = sorted(
@@ -78,13 +98,15 @@ class ByteBpe:
         starts = np.concatenate([[0], ends[:-1]])
         return character[starts].astype(np.int32), (character[ends - 1] + 1).astype(np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.token.__getitem__, ids))
-
 
 @functools.lru_cache(maxsize=2)
 def _tokenizer(ranks: bytes) -> ByteBpe:
-    return ByteBpe(ranks)
+    return ByteBpe(_ranks(ranks))
+
+
+@functools.lru_cache(maxsize=2)
+def _byte_table(ranks: bytes) -> ByteTable:
+    return ByteTable(_ranks(ranks))
 
 
 def _read(df: DataFrame, rank_file: str):
@@ -112,9 +134,8 @@ def encode(docs: DataFrame, rank_file: str, with_offsets: bool = False) -> DataF
         return [pa.ListArray.from_arrays(starts, pa.array(x, pa.int32())) for x in lists]
 
     names = ["token_ids", *(["token_starts", "token_ends"] if with_offsets else [])]
-    return with_batch_columns(
-        docs, compute, [T.StructField(n, T.ArrayType(T.IntegerType())) for n in names]
-    )
+    fields = [T.StructField(n, T.ArrayType(T.IntegerType())) for n in names]
+    return with_batch_columns(docs, compute, fields, max_bytes=PART_BYTES)
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -126,10 +147,11 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     ranks = _read(encoded, rank_file)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        tokenizer, column = _tokenizer(ranks.value), batch.column("token_ids")
-        ids = column.flatten().to_numpy(zero_copy_only=False).tolist()
+        table, column = _byte_table(ranks.value), batch.column("token_ids")
+        ids = column.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
-        texts = [tokenizer.decode(ids[a:b]) for a, b in zip([0, *ends], ends)]
-        return [pa.array(texts, pa.binary())]
+        return [pa.array([table.decode(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.binary())]
 
-    return with_batch_columns(encoded, compute, [T.StructField("decoded", T.BinaryType())])
+    return with_batch_columns(
+        encoded, compute, [T.StructField("decoded", T.BinaryType())], max_bytes=PART_BYTES
+    )
