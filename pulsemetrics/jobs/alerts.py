@@ -11,7 +11,7 @@ from pulsemetrics.jobs import common
 from pulsemetrics.operators import buckets, filters, seasonal, series
 from pulsemetrics.plans import alerts
 from pulsemetrics.session import materialize, new_work_dir
-from pulsemetrics.sinks.outbox import publish
+from pulsemetrics.sinks.outbox import publish, write_outbox
 from pulsemetrics.sources.logs import OUTBOX_SCHEMA, table_path
 
 THRESHOLD = 0.25
@@ -50,10 +50,10 @@ def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seeded_outbox(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A fresh outbox holding the messages already sent."""
+    """A fresh outbox holding the messages already sent, as they are stored: in one piece."""
     path = new_work_dir(spark, name) + "/outbox"
     sent = spark.read.schema(OUTBOX_SCHEMA).parquet(table_path(tables_dir, "sent_messages"))
-    sent.write.mode("errorifexists").parquet(path)
+    write_outbox(sent, path, by_date=False)
     return path
 
 

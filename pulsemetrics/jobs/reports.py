@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsemetrics.functions.columns import parse_day
 from pulsemetrics.jobs import common
-from pulsemetrics.jobs.alerts import seeded_outbox
+from pulsemetrics.jobs.alerts import SCORED_BUCKETS_SQL, THRESHOLD, seeded_outbox
 from pulsemetrics.jobs.kpis import APP_DAILY_METRICS_SQL, APP_METRICS_BY_DAY_CTE, time_between, feed_kpis_sql, message_kpis_sql
 from pulsemetrics.operators import filters
-from pulsemetrics.plans import reports
+from pulsemetrics.plans import backfill, reports
 from pulsemetrics.session import materialize
 from pulsemetrics.sinks.outbox import publish
 
@@ -38,6 +38,23 @@ def app_report(
     return rows.orderBy("position").select(*APP_REPORT_COLUMNS)
 
 
+def outbox_backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: str = common.OUTBOX_START,
+    last_day: str = common.OUTBOX_END,
+    outbox: str | None = None,
+) -> DataFrame:
+    """Publishes every report and alert of the run days that was not sent yet, and returns them.
+
+    Runs that share the path ``outbox`` send each message once; without one, a new outbox
+    starts from the stored messages.
+    """
+    due = backfill.due_messages(common.feed(spark, tables_dir), common.messages(spark, tables_dir), first_day, last_day, THRESHOLD)
+    sent = publish(materialize(due), outbox or seeded_outbox(spark, tables_dir, "outbox_backfill"))
+    return sent.select(*backfill.MESSAGE_COLUMNS)
+
+
 def feed_trend_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart data of the feed report: DAU, views, likes and CTR per day."""
     return reports.feed_trend_series(common.feed(spark, tables_dir), common.REPORT_AS_OF)
@@ -89,3 +106,20 @@ GROUP BY n.position, n.metric)
 SELECT DATE '{_y}' AS report_date, metric, v0 AS value, v1 AS day_ago, v7 AS week_ago,
        (v0 - v1) / NULLIF(v1, 0) AS change_day, (v0 - v7) / NULLIF(v7, 0) AS change_week
 FROM picked ORDER BY position"""
+
+# The texts of missed messages are open; this gives everything else about them.
+MISSED_MESSAGES_SQL = f"""
+WITH run AS (SELECT CAST(unnest(generate_series(DATE '{common.OUTBOX_START}', DATE '{common.OUTBOX_END}', INTERVAL 1 DAY)) AS DATE) AS d),
+fd AS (SELECT CAST(time AS DATE) AS day, count(DISTINCT user_id) AS dau, count_if(action IN ('view', 'like')) AS events FROM feed_actions GROUP BY 1),
+md AS (SELECT CAST(time AS DATE) AS day, count(*) AS msgs FROM message_actions GROUP BY 1),
+due AS (
+  SELECT 'feed_report' AS kind, CAST(d AS TIMESTAMP) AS period, 'report' AS metric, max(day) AS report_date, CAST(max_by(dau, day) AS DOUBLE) AS value
+  FROM run JOIN fd ON day BETWEEN d - 7 AND d - 1 GROUP BY d
+  UNION ALL
+  SELECT 'app_report', CAST(d AS TIMESTAMP), 'report', d - 1, CAST(coalesce(fd.events, 0) + coalesce(md.msgs, 0) AS DOUBLE)
+  FROM run LEFT JOIN fd ON fd.day = d - 1 LEFT JOIN md ON md.day = d - 1
+  UNION ALL
+  SELECT 'alert', ts, metric, CAST(ts AS DATE), current_value FROM ({SCORED_BUCKETS_SQL})
+  WHERE is_alert AND CAST(ts AS DATE) BETWEEN DATE '{common.OUTBOX_START}' AND DATE '{common.OUTBOX_END}')
+SELECT * FROM due WHERE NOT EXISTS (
+  SELECT 1 FROM sent_messages s WHERE s.kind = due.kind AND s.period = due.period AND s.metric = due.metric)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemetrics.functions.columns import date_lit, midnight, ntz, parse_day
@@ -33,14 +33,9 @@ CHANGE_METRICS = [
 APP_REPORT_METRICS = CHANGE_METRICS + ["events_all"]
 
 
-def feed_report(feed: DataFrame, as_of, days: int = 7) -> DataFrame:
-    """The latest day with feed rows among the ``days`` before ``as_of``: DAU, views, likes, CTR, text.
-
-    That day may be earlier than yesterday when recent days are empty; no row when the
-    whole window is.
-    """
-    daily = latest_period(feed_daily_kpis(trailing_days(feed, as_of, days)), "event_date")
-    text = F.concat_ws(
+def feed_report_text() -> Column:
+    """Message text of a day's feed KPIs."""
+    return F.concat_ws(
         "\n",
         F.concat(F.lit("Feed report for "), F.col("event_date").cast("string")),
         F.concat(F.lit("DAU: "), F.col("dau").cast("string")),
@@ -48,7 +43,16 @@ def feed_report(feed: DataFrame, as_of, days: int = 7) -> DataFrame:
         F.concat(F.lit("Likes: "), F.col("likes").cast("string")),
         F.concat(F.lit("CTR: "), F.coalesce(percent("ctr"), F.lit("n/a"))),
     )
-    return daily.select(F.col("event_date").alias("report_date"), "dau", "views", "likes", "ctr", text.alias("text"))
+
+
+def feed_report(feed: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """The latest day with feed rows among the ``days`` before ``as_of``: DAU, views, likes, CTR, text.
+
+    That day may be earlier than yesterday when recent days are empty; no row when the
+    whole window is.
+    """
+    daily = latest_period(feed_daily_kpis(trailing_days(feed, as_of, days)), "event_date")
+    return daily.select(F.col("event_date").alias("report_date"), "dau", "views", "likes", "ctr", feed_report_text().alias("text"))
 
 
 def feed_trend_series(feed: DataFrame, as_of, days: int = 7) -> DataFrame:

@@ -150,7 +150,8 @@ def read_experiments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(OUTBOX_SCHEMA).parquet(path)
+    """The outbox at ``path``, whether stored as one file or partitioned by date."""
+    return spark.read.schema(OUTBOX_SCHEMA).parquet(path).select(*OUTBOX_SCHEMA.fieldNames())
 
 
 def read_slices(spark: SparkSession, path: str) -> DataFrame:

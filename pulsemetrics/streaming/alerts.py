@@ -83,7 +83,7 @@ class AlertBatchWriter:
         alerts.write.mode("overwrite").parquet(alerts_dir)
         written = spark.read.parquet(alerts_dir)
         if not written.isEmpty():
-            publish(alert_messages(written), self.outbox_path)
+            publish(alert_messages(written), self.outbox_path, run=alerts_dir)
 
 
 def start_alert_stream(
