@@ -13,6 +13,8 @@ ALERT_AS_OF = "2024-03-21 09:40:00"
 SLICE_AS_OF = "2024-01-13 23:00:00"
 BACKFILL_START = "2024-01-10"
 BACKFILL_END = "2024-01-25"
+LATE_LAST_RUN = "2024-01-12 23:00:00"
+LATE_AS_OF = "2024-01-19 23:00:00"
 OUTBOX_START = "2024-01-02"
 OUTBOX_END = "2024-05-01"
 EXPERIMENT_START = "2024-02-26"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsemetrics.jobs import common
 from pulsemetrics.jobs.slices import USER_ACTIVITY_SQL, slices_sql
-from pulsemetrics.operators import quality
+from pulsemetrics.operators import quality, restatement
 from pulsemetrics.operators.slices import COUNTERS
 from pulsemetrics.plans.slice_load import slices_for_days
 from pulsemetrics.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA, read_slices, table_path
@@ -42,6 +42,11 @@ def slice_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.slice_reconciliation(stored, slices_for_days(feed, msgs, days))
 
 
+def report_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the figures as the next morning's report knew them and as they are now."""
+    return restatement.report_restatement(common.feed(spark, tables_dir), common.messages(spark, tables_dir))
+
+
 def _profile_sql(table: str, name: str, columns: list[str]) -> str:
     delay = "epoch(received_at) - epoch(time)"
     every = ", ".join(columns)
@@ -81,3 +86,31 @@ j AS (SELECT coalesce(s.event_date, r.event_date) AS event_date, coalesce(s.dime
       FROM stored s FULL OUTER JOIN recomputed r
         ON s.event_date = r.event_date AND s.dimensions = r.dimensions AND s.dimensions_value = r.dimensions_value)
 SELECT event_date, dimensions, dimensions_value, {_pairs}, {_same} AS matches FROM j"""
+
+_LANDED = "received_at < CAST(time AS DATE) + INTERVAL 1 DAY + INTERVAL 11 HOUR"
+
+
+def _figures_sql(version: str, landed: str) -> str:
+    values = {
+        "users": "count(DISTINCT user_id)",
+        "users_ios": "count(DISTINCT user_id) FILTER (os = 'iOS')",
+        "users_android": "count(DISTINCT user_id) FILTER (os = 'Android')",
+        "likes": "count_if(action = 'like')",
+        "views": "count_if(action = 'view')",
+        "mpu": "count_if(msg) / nullif(count(DISTINCT user_id) FILTER (msg), 0)",
+        "events_all": "count_if(action = 'like') + count_if(action = 'view') + count_if(msg)",
+    }
+    wide = ", ".join(f"CAST({v} AS DOUBLE) AS {m}" for m, v in values.items())
+    listed = " UNION ALL ".join(f"SELECT day, '{m}' AS metric, {m} AS {version} FROM w" for m in values)
+    # Days without landed rows keep a row of null columns, which count as 0.
+    return f"""
+(WITH w AS (SELECT e.day, {wide} FROM (SELECT DISTINCT day FROM e) e LEFT JOIN (SELECT * FROM e WHERE {landed}) r ON r.day = e.day GROUP BY 1)
+ {listed})"""
+
+
+RESTATED_FIGURES_SQL = f"""
+WITH e AS (
+  SELECT CAST(time AS DATE) AS day, {_LANDED} AS landed, user_id, os, action, false AS msg FROM feed_actions
+  UNION ALL SELECT CAST(time AS DATE), {_LANDED}, user_id, os, NULL, true FROM message_actions)
+SELECT day AS event_date, metric, reported, final, (final - reported) / nullif(reported, 0) AS change
+FROM {_figures_sql("reported", "landed")} JOIN {_figures_sql("final", "true")} USING (day, metric)"""

@@ -48,23 +48,59 @@ def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_slices(spark, table_path(tables_dir, "slice_archive")).select(*SLICE_SCHEMA.fieldNames())
 
 
-def daily_slice_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The nightly load into a slice table that starts as the stored archive."""
-    path = new_work_dir(spark, "slices") + "/slices"
+def _slice_table(spark: SparkSession, path: str | None) -> str:
+    return path or new_work_dir(spark, "slices") + "/slices"
+
+
+def daily_slice_load(
+    spark: SparkSession, tables_dir: str, as_of: str = common.SLICE_AS_OF, slice_table: str | None = None
+) -> DataFrame:
+    """The nightly load of the day before ``as_of`` into the table at the path ``slice_table``.
+
+    A table that doesn't exist yet starts as the stored archive. Without a path, the load goes
+    to a new table. The same holds for the other loads.
+    """
     return slice_load.daily_slice_load(
-        common.feed(spark, tables_dir), common.messages(spark, tables_dir), path, common.SLICE_AS_OF, _archive(spark, tables_dir)
+        common.feed(spark, tables_dir),
+        common.messages(spark, tables_dir),
+        _slice_table(spark, slice_table),
+        as_of,
+        _archive(spark, tables_dir),
     )
 
 
-def slice_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A backfill of a range of days into a slice table that starts as the stored archive."""
-    path = new_work_dir(spark, "slices") + "/slices"
+def slice_backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = common.BACKFILL_START,
+    end: str = common.BACKFILL_END,
+    slice_table: str | None = None,
+) -> DataFrame:
+    """Rebuilds the days ``start`` to ``end`` of the slice table in one run."""
     return slice_load.slice_backfill(
         common.feed(spark, tables_dir),
         common.messages(spark, tables_dir),
-        path,
-        common.BACKFILL_START,
-        common.BACKFILL_END,
+        _slice_table(spark, slice_table),
+        start,
+        end,
+        _archive(spark, tables_dir),
+    )
+
+
+def late_slice_reload(
+    spark: SparkSession,
+    tables_dir: str,
+    last_run: str = common.LATE_LAST_RUN,
+    as_of: str = common.LATE_AS_OF,
+    slice_table: str | None = None,
+) -> DataFrame:
+    """Rebuilds only the days of the slice table that rows landed on between two nightly runs."""
+    return slice_load.late_slice_reload(
+        common.feed(spark, tables_dir),
+        common.messages(spark, tables_dir),
+        _slice_table(spark, slice_table),
+        last_run,
+        as_of,
         _archive(spark, tables_dir),
     )
 
@@ -127,3 +163,22 @@ def _load_sql(days: list[dt.date]) -> str:
 
 SLICE_TABLE_AFTER_DAILY_LOAD_SQL = _load_sql([parse_day(common.SLICE_AS_OF) - dt.timedelta(days=1)])
 SLICE_TABLE_AFTER_BACKFILL_SQL = _load_sql(slice_load.day_range(common.BACKFILL_START, common.BACKFILL_END))
+
+_LATE_LO, _LATE_HI = parse_day(common.LATE_LAST_RUN), parse_day(common.LATE_AS_OF)
+
+
+def _landed_slices_sql() -> str:
+    """The slices of all days over the rows that had landed by the run."""
+    sql = ACTIVITY_SLICES_SQL
+    for log in ("feed_actions", "message_actions"):
+        sql = sql.replace(f"FROM {log}", f"FROM (SELECT * FROM {log} WHERE received_at < DATE '{_LATE_HI}')")
+    return sql
+
+
+SLICE_TABLE_AFTER_LATE_RELOAD_SQL = f"""
+WITH touched AS (
+  SELECT CAST(time AS DATE) AS d
+  FROM (SELECT time, received_at FROM feed_actions UNION ALL SELECT time, received_at FROM message_actions)
+  WHERE received_at >= DATE '{_LATE_LO}' AND received_at < DATE '{_LATE_HI}')
+SELECT * FROM slice_archive WHERE event_date NOT IN (SELECT d FROM touched)
+UNION ALL BY NAME SELECT * FROM ({_landed_slices_sql()}) WHERE event_date IN (SELECT d FROM touched)"""

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemetrics.functions.columns import floor_bucket, midnight, parse_day, parse_moment, within
+from pulsemetrics.functions.columns import PARTITION_DATE, floor_bucket, in_time_range, midnight, parse_day, parse_moment, within
 
 
 def trailing_window(as_of, days: int) -> tuple[dt.datetime, dt.datetime]:
@@ -47,3 +49,16 @@ def experiment_window(feed: DataFrame, start, end, groups: Iterable[int] | None
     if groups is not None:
         out = out.where(F.col("exp_group").isin([int(g) for g in groups]))
     return out
+
+
+def on_days(log: DataFrame, days: Iterable[dt.date]) -> DataFrame:
+    """Rows dated on any of ``days``. Days in a row make one time range, so the scan skips the gaps."""
+    one = dt.timedelta(days=1)
+    days = sorted(set(days))
+    starts = [d for d in days if d - one not in days]
+    ends = [d + one for d in days if d + one not in days]
+    spans = [in_time_range("time", midnight(a), midnight(b)) for a, b in zip(starts, ends)]
+    out = log.where(reduce(or_, spans, F.lit(False)))
+    if PARTITION_DATE in log.columns:
+        out = out.where(F.col(PARTITION_DATE).isin(days)).drop(PARTITION_DATE)
+    return out

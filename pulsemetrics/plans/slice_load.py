@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemetrics.functions.columns import midnight, parse_day, within
+from pulsemetrics.functions.columns import event_date, in_time_range, midnight, parse_day
+from pulsemetrics.operators.filters import on_days
 from pulsemetrics.operators.slices import dimension_slices, user_activity
 from pulsemetrics.sinks.tables import create_table_if_missing, replace_days
 from pulsemetrics.sources.logs import SLICE_SCHEMA, read_slices
@@ -25,11 +26,7 @@ def day_range(start, end) -> list[dt.date]:
 
 def slices_for_days(feed: DataFrame, messages: DataFrame, days: list[dt.date]) -> DataFrame:
     """The slice rows of ``days`` over both logs, reading only those days' rows."""
-    lo, hi = midnight(min(days)), midnight(max(days) + dt.timedelta(days=1))
-    f = within(feed, lo, hi)
-    m = within(messages, lo, hi)
-    wanted = [F.lit(d.isoformat()).cast("date") for d in days]
-    return dimension_slices(user_activity(f, m)).where(F.col("event_date").isin(*wanted))
+    return dimension_slices(user_activity(on_days(feed, days), on_days(messages, days)))
 
 
 def load_slice_days(
@@ -69,3 +66,37 @@ def slice_backfill(
     """Rebuilds the days ``start`` to ``end`` inclusive in one run and returns the whole table."""
     load_slice_days(feed, messages, table_path, day_range(start, end), archive)
     return read_slices(feed.sparkSession, table_path)
+
+
+def touched_days(feed: DataFrame, messages: DataFrame, last_run, as_of) -> list[dt.date]:
+    """The dates of all rows that landed from the day of ``last_run`` up to the day of ``as_of``.
+
+    Logs are stored as rows land, so the bound on ``received_at`` skips most row groups.
+    """
+    landed = in_time_range("received_at", midnight(parse_day(last_run)), midnight(parse_day(as_of)))
+    dates = [log.where(landed).select(event_date("time").alias("event_date")) for log in (feed, messages)]
+    found = dates[0].unionByName(dates[1]).where("event_date is not null").distinct()
+    return sorted(r["event_date"] for r in found.collect())
+
+
+def late_slice_reload(
+    feed: DataFrame,
+    messages: DataFrame,
+    table_path: str,
+    last_run,
+    as_of,
+    archive: DataFrame | None = None,
+) -> DataFrame:
+    """Rebuilds the days that rows landed on since ``last_run``; returns the whole table.
+
+    A day is rebuilt from all its rows that landed before the day of ``as_of``. Rows that
+    landed later wait for the next run, so consecutive runs give the table of one long run,
+    and a rerun changes nothing. The days before ``last_run`` without new rows aren't touched.
+    """
+    spark = feed.sparkSession
+    create_table_if_missing(spark, table_path, SLICE_SCHEMA, "event_date", archive)
+    days = touched_days(feed, messages, last_run, as_of)
+    if days:
+        known = in_time_range("received_at", None, midnight(parse_day(as_of)))
+        replace_days(slices_for_days(feed.where(known), messages.where(known), days), table_path, days)
+    return read_slices(spark, table_path)

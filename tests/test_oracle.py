@@ -36,6 +36,7 @@ PAIRS = [
     (slices.dimension_slices, slices.ACTIVITY_SLICES_SQL),
     (slices.daily_slice_load, slices.SLICE_TABLE_AFTER_DAILY_LOAD_SQL),
     (slices.slice_backfill, slices.SLICE_TABLE_AFTER_BACKFILL_SQL),
+    (slices.late_slice_reload, slices.SLICE_TABLE_AFTER_LATE_RELOAD_SQL),
     (reports.app_report, reports.APP_REPORT_SQL),
     (reports.feed_trend_series, reports.FEED_TREND_SQL),
     (reports.app_trend_series, reports.APP_TREND_SQL),
@@ -61,6 +62,7 @@ PAIRS = [
     (experiments.ab_report, experiments.AB_REPORT_SQL),
     (experiments.histogram, experiments.CTR_HISTOGRAM_SQL),
     (quality.landing_delay_profile, quality.LANDING_PROFILE_SQL),
+    (quality.report_restatement, quality.RESTATED_FIGURES_SQL),
     (quality.slice_reconciliation, quality.SLICE_RECONCILIATION_SQL),
 ]
 
