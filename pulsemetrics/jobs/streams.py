@@ -10,6 +10,7 @@ from pulsemetrics.jobs.alerts import THRESHOLD, seeded_outbox
 from pulsemetrics.operators.buckets import BUCKET_COLUMNS
 from pulsemetrics.plans.alerts import ALERT_COLUMNS
 from pulsemetrics.session import new_work_dir
+from pulsemetrics.streaming.activity import read_activity_log, start_activity_log
 from pulsemetrics.streaming.alerts import start_alert_stream
 from pulsemetrics.streaming.buckets import bucket_stream, read_log_stream, start_bucket_history
 
@@ -19,10 +20,12 @@ ALERT_SCHEMA = (
 )
 
 
+def _logs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_log_stream(spark, tables_dir, "feed_actions", "feed"), read_log_stream(spark, tables_dir, "message_actions", "message")
+
+
 def _bucket_source(spark: SparkSession, tables_dir: str, delay: str) -> DataFrame:
-    feed = read_log_stream(spark, tables_dir, "feed_actions", "feed")
-    messages = read_log_stream(spark, tables_dir, "message_actions", "message")
-    return bucket_stream(feed, messages, delay)
+    return bucket_stream(*_logs(spark, tables_dir), delay)
 
 
 def stream_bucket_metrics(spark: SparkSession, tables_dir: str, delay: str = common.STREAM_DELAY) -> DataFrame:
@@ -52,3 +55,27 @@ def stream_anomaly_alerts(spark: SparkSession, tables_dir: str, delay: str = com
     except AnalysisException:
         # No micro-batch ran, so no alert folder was made.
         return spark.createDataFrame([], ALERT_SCHEMA)
+
+
+def stream_activity_log(spark: SparkSession, tables_dir: str, activity_log: str | None = None) -> DataFrame:
+    """Streams what is new in both logs into one clean activity table and returns the table.
+
+    ``activity_log`` is the lasting folder of the table, its quarantine and its checkpoint; a
+    later run goes on where the last one ended. Without it, the load starts anew.
+    """
+    out = activity_log or new_work_dir(spark, "activity_log")
+    query = start_activity_log(*_logs(spark, tables_dir), f"{out}/table", f"{out}/quarantine", f"{out}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return read_activity_log(spark, f"{out}/table")
+
+
+CLEAN_ACTIVITY_SQL = """
+SELECT DISTINCT 'feed' AS log, CAST(time AS DATE) AS event_date, user_id, CAST(NULL AS BIGINT) AS receiver_id, post_id, action,
+       time, received_at, gender, age, os, source, exp_group
+FROM feed_actions WHERE user_id IS NOT NULL AND post_id IS NOT NULL AND action IS NOT NULL AND time IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'message', CAST(time AS DATE), user_id, receiver_id, NULL, NULL, time, received_at, gender, age, os, source, NULL
+FROM message_actions WHERE user_id IS NOT NULL AND receiver_id IS NOT NULL AND time IS NOT NULL"""

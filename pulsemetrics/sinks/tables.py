@@ -68,6 +68,6 @@ def replace_days(
         spark.createDataFrame([], value_schema).write.mode("overwrite").parquet(f"{path}/{partition_col}={day}")
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "event_date") -> None:
-    """Write ``df`` as a table partitioned by ``partition_col``, replacing the partitions it holds."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Write ``df`` as a table partitioned by ``partition_cols``, replacing the partitions it holds."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)

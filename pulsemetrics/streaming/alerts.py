@@ -2,10 +2,10 @@
 
 Each micro-batch of closed buckets is handled in ``foreachBatch``:
 
-1. the buckets are written to the history table under their batch id, replacing
+1. the buckets are written to the history table under their date and batch id, replacing
    whatever an earlier attempt of the same batch wrote (idempotent on replay);
-2. the new buckets are scored against the day- and week-old buckets of the history,
-   reading only the week before them;
+2. the new buckets are scored against the day- and week-old buckets of the history;
+   only the folders of those dates are listed and read;
 3. alert rows are written under the batch id the same way, and their texts are
    published to the outbox, which skips every (kind, period, metric) already sent.
 
@@ -16,15 +16,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsemetrics.functions.columns import in_time_range
 from pulsemetrics.operators.buckets import ALERT_METRICS, BUCKET_COLUMNS
 from pulsemetrics.operators.seasonal import score_anomalies, unpivot_metrics
 from pulsemetrics.plans.alerts import ALERT_COLUMNS, alert_messages, alert_text
 from pulsemetrics.sinks.outbox import publish
+from pulsemetrics.sinks.tables import write_partitioned
+from pulsemetrics.sources.files import matching
 
 
 def score_against_history(new: DataFrame, history: DataFrame, metrics: list[str], threshold: float) -> DataFrame:
@@ -57,18 +58,22 @@ class AlertBatchWriter:
         self.metrics = metrics or ALERT_METRICS
         self.link = link
 
+    def _history(self, spark: SparkSession, folders: list[str]) -> DataFrame | None:
+        """The stored buckets in ``folders`` of the history table; None if there are no such folders."""
+        paths = [p for f in folders for p in matching(spark, f"{self.history_path}/{f}")]
+        if not paths:
+            return None
+        return spark.read.option("basePath", self.history_path).parquet(*paths).select(*BUCKET_COLUMNS)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch_dir = f"{self.history_path}/batch_id={batch_id}"
-        batch.select(*BUCKET_COLUMNS).write.mode("overwrite").parquet(batch_dir)
-        new = spark.read.parquet(batch_dir)
-        if new.isEmpty():
+        by_date = batch.select(*BUCKET_COLUMNS).withColumn("batch_id", F.lit(batch_id))
+        write_partitioned(by_date, self.history_path, "date", "batch_id")
+        new = self._history(spark, [f"date=*/batch_id={batch_id}"])
+        if new is None:
             return
-        # Only buckets one and seven days before the new ones are baselines: bound the read.
-        span = new.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).collect()[0]
-        lo = span["lo"] - dt.timedelta(days=7)
-        history = spark.read.parquet(self.history_path).select(*BUCKET_COLUMNS)
-        history = history.where(in_time_range("ts", lo, span["hi"] + dt.timedelta(microseconds=1)))
+        dates = {r["date"] - dt.timedelta(days=k) for r in new.select("date").distinct().collect() for k in (0, 1, 7)}
+        history = self._history(spark, [f"date={d}" for d in sorted(dates)])
         scored = score_against_history(new, history, self.metrics, self.threshold)
         alerts = scored.where("is_alert").select(
             "ts",

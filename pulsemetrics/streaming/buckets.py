@@ -17,19 +17,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsemetrics.functions.columns import hour_minute, instant_to_ntz, is_like, is_view, ntz_to_instant, ratio
 from pulsemetrics.operators.buckets import BUCKET_COLUMNS
-from pulsemetrics.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA
+from pulsemetrics.sources.files import is_folder, matching
+from pulsemetrics.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA, table_path
 
 
 def read_log_stream(spark: SparkSession, folder: str, table: str, kind: str, max_files: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files of ``table`` in ``folder`` with the declared schema.
+    """A streaming read of the log ``table`` in ``folder`` with the declared schema.
 
-    Files named ``<table>.parquet`` or ``<table>*.parquet`` are picked up in arrival order.
+    The log is the folder ``<table>.parquet``, with part files in it or in partitions such as
+    ``event_date=...``, or else the files ``<table>*.parquet``. New files are picked up in
+    arrival order. A missing log is an error, not an empty stream.
     """
-    schema = FEED_SCHEMA if kind == "feed" else MESSAGE_SCHEMA
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(FEED_SCHEMA if kind == "feed" else MESSAGE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    path = table_path(folder, table)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    files = f"{table}*.parquet"
+    if not matching(spark, f"{folder}/{files}"):
+        raise FileNotFoundError(f"no log {table} in {folder}")
+    return reader.option("pathGlobFilter", files).parquet(folder)
 
 
 def bucket_stream(feed: DataFrame, messages: DataFrame, delay: str = "49 hours", minutes: int = 15) -> DataFrame:
