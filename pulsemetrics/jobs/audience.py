@@ -29,6 +29,11 @@ def retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.retention_cohorts(common.feed(spark, tables_dir), common.messages(spark, tables_dir))
 
 
+def active_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users of the feed, the messenger, either and both."""
+    return audience.active_audience(common.feed(spark, tables_dir), common.messages(spark, tables_dir))
+
+
 def first_seen_table(
     spark: SparkSession, tables_dir: str, as_of: str = common.REPORT_AS_OF, user_days: str | None = None
 ) -> DataFrame:
@@ -38,7 +43,8 @@ def first_seen_table(
     """
     if user_days is None:
         user_days = new_work_dir(spark, "user_days") + "/table"
-        common.table(spark, tables_dir, "user_days").repartition("event_date").write.partitionBy("event_date").parquet(user_days)
+        stored = common.table(spark, tables_dir, "user_days").hint("rebalance", "event_date")
+        stored.write.partitionBy("event_date").parquet(user_days)
     yesterday = parse_day(as_of) - dt.timedelta(days=1)
     load_user_days(common.feed(spark, tables_dir), common.messages(spark, tables_dir), user_days, [yesterday])
     return new_users_from_user_days(read_user_days(spark, user_days).distinct(), as_of)
@@ -90,3 +96,19 @@ f AS (SELECT user_id, min(event_date) AS event_date FROM w GROUP BY 1)
 SELECT event_date, count(*) AS new_users, count(DISTINCT user_id) FILTER (source = 'organic') AS new_users_organic,
        count(DISTINCT user_id) FILTER (source = 'ads') AS new_users_ads
 FROM w JOIN f USING (user_id, event_date) WHERE event_date >= DATE '2024-04-29' - 8 GROUP BY 1"""
+
+ACTIVE_AUDIENCE_SQL = """
+WITH e AS (
+  SELECT DISTINCT 'feed' AS log, CAST(time AS DATE) AS day, user_id FROM feed_actions
+  UNION ALL SELECT DISTINCT 'messenger', CAST(time AS DATE), user_id FROM message_actions),
+c AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS event_date FROM e),
+u AS (
+  SELECT event_date, n, user_id, bool_or(log = 'feed') AS f, bool_or(log = 'messenger') AS m
+  FROM c CROSS JOIN (VALUES (1), (7), (30)) p(n) JOIN e ON day > event_date - n AND day <= event_date GROUP BY ALL),
+k AS (
+  SELECT event_date, n, count_if(f) AS feed, count_if(m) AS messenger, count(*) AS "all", count_if(f AND m) AS "both" FROM u GROUP BY ALL),
+l AS (UNPIVOT k ON feed, messenger, "all", "both" INTO NAME product VALUE users)
+SELECT c.event_date, p.product, coalesce(sum(users) FILTER (n = 1), 0) AS dau, coalesce(sum(users) FILTER (n = 7), 0) AS wau,
+       coalesce(sum(users) FILTER (n = 30), 0) AS mau,
+       coalesce(sum(users) FILTER (n = 1), 0) / nullif(coalesce(sum(users) FILTER (n = 30), 0), 0) AS stickiness
+FROM c CROSS JOIN (VALUES ('feed'), ('messenger'), ('all'), ('both')) p(product) LEFT JOIN l USING (event_date, product) GROUP BY 1, 2"""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemetrics.functions.columns import event_date, is_like, is_view
+from pulsemetrics.functions.columns import event_date, is_like, is_view, ratio
 from pulsemetrics.operators.activity import union_activity
 
 
@@ -82,3 +82,50 @@ def retention_cohorts(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return joined.select(
         "cohort_date", "source", "day_number", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
     )
+
+
+#: Lengths in days of the periods that end with each date.
+ACTIVE_PERIODS = {"dau": 1, "wau": 7, "mau": 30}
+
+
+def active_audience(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per date and product the users active in the 1, 7 and 30 days that end with the date.
+
+    ``product`` is 'feed', 'messenger', 'all' (either) or 'both' (each of them in the period).
+    An active date counts a user from that date until its period ends or the user's next
+    active date takes over. So each user-day adds one user and takes one away, running sums
+    over the dates give all counts, and no user-day is repeated for every period it lies in.
+    """
+    per_day = union_activity(feed, messages, ["user_id", "time"]).groupBy(event_date("time").alias("event_date"), "user_id")
+    seen = per_day.agg(F.bool_or(F.col("log") == "feed").alias("feed"), F.bool_or(F.col("log") == "message").alias("messenger"))
+    products = F.array_compact(F.array(F.when(F.col("feed"), "feed"), F.when(F.col("messenger"), "messenger"), F.lit("all")))
+    user_days = seen.where("event_date is not null").select("event_date", "user_id", F.explode(products).alias("product"))
+
+    following = F.lead("event_date").over(Window.partitionBy("product", "user_id").orderBy("event_date"))
+    spans = user_days.select("product", "event_date", following.alias("following"))
+
+    def step(date: Column, **changes: int) -> Column:
+        return F.struct(date.alias("event_date"), *(F.lit(changes.get(p, 0)).alias(p) for p in ACTIVE_PERIODS))
+
+    starts = step(F.col("event_date"), **dict.fromkeys(ACTIVE_PERIODS, 1))
+    ends = [step(F.least(F.date_add("event_date", n), "following"), **{p: -1}) for p, n in ACTIVE_PERIODS.items()]
+    changes = spans.select("product", F.inline(F.array(starts, *ends))).groupBy("event_date").pivot("product", ["feed", "messenger", "all"])
+    changes = changes.agg(*(F.sum(p).alias(p) for p in ACTIVE_PERIODS))
+
+    dates = user_days.agg(F.explode(F.sequence(F.min("event_date"), F.max("event_date"))).alias("event_date"))
+    # One row per date: a small table, whatever the number of users.
+    until = Window.orderBy("event_date")
+    daily = dates.join(changes, "event_date", "left")
+    running = {c: F.coalesce(F.sum(c).over(until), F.lit(0)) for c in changes.columns if c != "event_date"}
+    daily = daily.select("event_date", *(value.alias(name) for name, value in running.items()))
+
+    def counts(product: str) -> Column:
+        def of(period: str) -> Column:
+            if product == "both":
+                return F.col(f"feed_{period}") + F.col(f"messenger_{period}") - F.col(f"all_{period}")
+            return F.col(f"{product}_{period}")
+
+        return F.struct(F.lit(product).alias("product"), *(of(p).alias(p) for p in ACTIVE_PERIODS))
+
+    rows = daily.select("event_date", F.inline(F.array(*map(counts, ("feed", "messenger", "all", "both")))))
+    return rows.withColumn("stickiness", ratio("dau", "mau"))

@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemetrics.functions.columns import PARTITION_DATE, floor_bucket, in_time_range, midnight, parse_day, parse_moment, within
+from pulsemetrics.functions.columns import PARTITION_DATE, date_lit, floor_bucket, in_time_range, midnight, parse_day, parse_moment, within
 
 
 def trailing_window(as_of, days: int) -> tuple[dt.datetime, dt.datetime]:
@@ -51,14 +51,21 @@ def experiment_window(feed: DataFrame, start, end, groups: Iterable[int] | None
     return out
 
 
+def within_any(log: DataFrame, spans: Iterable[tuple[dt.datetime, dt.datetime]]) -> DataFrame:
+    """Rows in any of the half-open time ranges ``spans``; the scan skips the gaps between them."""
+    spans = list(spans)
+    out = log.where(reduce(or_, (in_time_range("time", lo, hi) for lo, hi in spans), F.lit(False)))
+    if PARTITION_DATE in log.columns:
+        last = [hi - dt.timedelta(microseconds=1) for _, hi in spans]
+        dates = (F.col(PARTITION_DATE).between(date_lit(lo), date_lit(end)) for (lo, _), end in zip(spans, last))
+        out = out.where(reduce(or_, dates, F.lit(False)))
+    return out.drop(PARTITION_DATE)
+
+
 def on_days(log: DataFrame, days: Iterable[dt.date]) -> DataFrame:
-    """Rows dated on any of ``days``. Days in a row make one time range, so the scan skips the gaps."""
+    """Rows dated on any of ``days``; days in a row make one time range."""
     one = dt.timedelta(days=1)
     days = sorted(set(days))
     starts = [d for d in days if d - one not in days]
     ends = [d + one for d in days if d + one not in days]
-    spans = [in_time_range("time", midnight(a), midnight(b)) for a, b in zip(starts, ends)]
-    out = log.where(reduce(or_, spans, F.lit(False)))
-    if PARTITION_DATE in log.columns:
-        out = out.where(F.col(PARTITION_DATE).isin(days)).drop(PARTITION_DATE)
-    return out
+    return within_any(log, [(midnight(a), midnight(b)) for a, b in zip(starts, ends)])

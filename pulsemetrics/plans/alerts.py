@@ -7,22 +7,28 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemetrics.functions.columns import date_lit, hour_minute, in_time_range, parse_day
+from pulsemetrics.functions.columns import BUCKET_MINUTES, bucket_start, date_lit, hour_minute, in_time_range, midnight, parse_day, within
 from pulsemetrics.functions.formatting import fixed, signed_percent
 from pulsemetrics.operators.buckets import ALERT_METRICS, bucket_metrics
-from pulsemetrics.operators.filters import closed_buckets, closed_window
+from pulsemetrics.operators.filters import closed_window, within_any
 from pulsemetrics.operators.seasonal import score_anomalies, seasonal_baselines, unpivot_metrics
 from pulsemetrics.operators.series import latest_period
 
 ALERT_COLUMNS = ["ts", "metric", "current_value", "diff_day", "diff_week", "direction", "text"]
 
 
-def scan_buckets(feed: DataFrame, messages: DataFrame, as_of, days: int = 8) -> DataFrame:
-    """Buckets of both logs from ``D - days`` 00:00 up to the bucket still filling at ``as_of``.
+def latest_shared_bucket(feed: DataFrame, messages: DataFrame, as_of, days: int = 8) -> dt.datetime | None:
+    """Start of the latest closed bucket with rows in both logs, at most ``days`` days back.
 
-    Eight days, so the week-old baseline of every bucket of yesterday and today is in scope.
+    Nearly always that is the one just closed, which two small reads show. Only after an
+    outage are the buckets before it looked through.
     """
-    return bucket_metrics(closed_buckets(feed, as_of, days), closed_buckets(messages, as_of, days))
+    lo, hi = closed_window(as_of, days)
+    newest = hi - dt.timedelta(minutes=BUCKET_MINUTES)
+    if not any(within(log, newest, hi).isEmpty() for log in (feed, messages)):
+        return newest
+    starts = [within(log, lo, hi).select(bucket_start("time").alias("ts")).distinct() for log in (feed, messages)]
+    return starts[0].join(starts[1], "ts").agg(F.max("ts")).first()[0]
 
 
 def alert_text(link: str | None = None):
@@ -91,9 +97,14 @@ def anomaly_alerts(
     """Judges the latest closed bucket on each metric; one row per alerting metric.
 
     A bucket empty in either log is absent from the scan, so it is never judged; the
-    alert then concerns the latest bucket present.
+    alert then concerns the latest bucket present. Only that bucket and its two baselines
+    are read.
     """
-    return judge_latest_bucket(scan_buckets(feed, messages, as_of), as_of, threshold, metrics, link)
+    latest = latest_shared_bucket(feed, messages, as_of)
+    starts = [latest - dt.timedelta(days=k) for k in (0, 1, 7)] if latest else []
+    spans = [(start, start + dt.timedelta(minutes=BUCKET_MINUTES)) for start in starts]
+    buckets = bucket_metrics(within_any(feed, spans), within_any(messages, spans))
+    return judge_latest_bucket(buckets, as_of, threshold, metrics, link)
 
 
 def alert_messages(alerts: DataFrame) -> DataFrame:
@@ -110,5 +121,7 @@ def alert_overlay(feed: DataFrame, messages: DataFrame, as_of, metric: str = "us
     label = F.lit(None).cast("string")
     for name, d in series.items():
         label = F.when(F.col("date") == date_lit(d), F.lit(name)).otherwise(label)
-    rows = scan_buckets(feed, messages, as_of).select(label.alias("series"), "hm", F.col(metric).cast("double").alias("value"))
+    closed = closed_window(as_of)[1]
+    spans = [(midnight(d), min(midnight(d + dt.timedelta(days=1)), closed)) for d in series.values()]
+    rows = bucket_metrics(within_any(feed, spans), within_any(messages, spans)).select(label.alias("series"), "hm", F.col(metric).cast("double").alias("value"))
     return rows.where(F.col("series").isNotNull() & F.col("value").isNotNull())

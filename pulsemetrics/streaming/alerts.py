@@ -18,6 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsemetrics.operators.buckets import ALERT_METRICS, BUCKET_COLUMNS
@@ -58,22 +59,22 @@ class AlertBatchWriter:
         self.metrics = metrics or ALERT_METRICS
         self.link = link
 
-    def _history(self, spark: SparkSession, folders: list[str]) -> DataFrame | None:
+    def _history(self, spark: SparkSession, schema: T.StructType, folders: list[str]) -> DataFrame | None:
         """The stored buckets in ``folders`` of the history table; None if there are no such folders."""
         paths = [p for f in folders for p in matching(spark, f"{self.history_path}/{f}")]
         if not paths:
             return None
-        return spark.read.option("basePath", self.history_path).parquet(*paths).select(*BUCKET_COLUMNS)
+        return spark.read.schema(schema).option("basePath", self.history_path).parquet(*paths).select(*BUCKET_COLUMNS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        by_date = batch.select(*BUCKET_COLUMNS).withColumn("batch_id", F.lit(batch_id))
+        by_date = batch.select(*BUCKET_COLUMNS).withColumn("batch_id", F.lit(batch_id)).repartition("date")
         write_partitioned(by_date, self.history_path, "date", "batch_id")
-        new = self._history(spark, [f"date=*/batch_id={batch_id}"])
+        new = self._history(spark, batch.schema, [f"date=*/batch_id={batch_id}"])
         if new is None:
             return
         dates = {r["date"] - dt.timedelta(days=k) for r in new.select("date").distinct().collect() for k in (0, 1, 7)}
-        history = self._history(spark, [f"date={d}" for d in sorted(dates)])
+        history = self._history(spark, batch.schema, [f"date={d}" for d in sorted(dates)])
         scored = score_against_history(new, history, self.metrics, self.threshold)
         alerts = scored.where("is_alert").select(
             "ts",

@@ -7,12 +7,14 @@ from pulsemetrics.session import new_work_dir
 from pulsemetrics.sources.logs import read_feed_actions, read_message_actions, read_outbox
 from pulsemetrics.operators.filters import trailing_days
 from tests.conftest import assert_same_rows, duck
-from tests.helpers import message_rows
+from pulsemetrics.operators.audience import active_audience
+from tests.helpers import feed_rows, message_rows
 
 PAIRS = [
     (audience.user_sessions, audience.USER_SESSIONS_SQL),
     (audience.weekly_audience_flow, audience.WEEKLY_AUDIENCE_SQL),
     (audience.retention_cohorts, audience.RETENTION_SQL),
+    (audience.active_audience, audience.ACTIVE_AUDIENCE_SQL),
     (audience.first_seen_table, audience.NEW_USERS_FROM_TABLE_SQL),
 ]
 
@@ -49,3 +51,15 @@ def test_message_windows_prune_date_partitions(spark):
     plan = recent._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert "event_date" in read_feed_actions(spark, path).columns
+
+
+def test_active_audience_over_gaps(spark):
+    """A user back after 29 and after 40 days; dates without any row are listed too."""
+    feed = feed_rows(spark, [(1, "view", "2024-01-01 10:00:00"), (1, "view", "2024-01-30 10:00:00"), (1, "share", "2024-03-10 10:00:00")])
+    found = active_audience(feed, message_rows(spark, [(1, 2, "2024-01-05 10:00:00"), (2, 1, "2024-01-05 10:00:00")]))
+    rows = {(str(r["event_date"]), r["product"]): (r["dau"], r["wau"], r["mau"], r["stickiness"]) for r in found.collect()}
+    assert len(rows) == 4 * 70
+    assert rows["2024-01-05", "both"] == (0, 1, 1, 0) and rows["2024-01-05", "all"] == (2, 2, 2, 1)
+    assert rows["2024-01-30", "feed"] == (1, 1, 1, 1) and rows["2024-02-03", "messenger"] == (0, 0, 2, 0)
+    assert rows["2024-02-04", "all"] == (0, 1, 1, 0) and rows["2024-02-29", "all"] == (0, 0, 0, None)
+    assert active_audience(feed.limit(0), message_rows(spark, [])).count() == 0
