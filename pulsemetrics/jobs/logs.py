@@ -2,45 +2,69 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsemetrics.functions.columns import PARTITION_DATE, event_date, in_time_range, midnight, parse_day, within
 from pulsemetrics.jobs import common
 from pulsemetrics.operators import activity, filters
 from pulsemetrics.session import new_work_dir
+from pulsemetrics.sinks.tables import write_partitioned
 from pulsemetrics.sources import logs
 
 _TRAILING_DAYS = 7
 _CLOSED_DAYS = 8
 
 
-def _load_checked(checked: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Writes valid rows as the typed log and the others to quarantine; returns both read back.
+def _load_checked(
+    checked: DataFrame, spark: SparkSession, name: str, typed_log: str | None, first_day: str | None, last_day: str | None
+) -> DataFrame:
+    """Writes valid rows as the typed log, partitioned by date, and the others to quarantine.
 
-    Two filtered scans instead of a cached pass: the quarantine filter tests key columns
-    for NULL, so Parquet null-count statistics skip every row group without one.
+    Returns the loaded rows read back from both. Two filtered scans instead of a cached pass:
+    the quarantine filter tests key columns for NULL, so Parquet null-count statistics skip
+    every row group without one. Logs are stored as rows land, so each task meets few dates
+    and no shuffle is needed to write few files.
     """
-    out = new_work_dir(spark, name)
+    out = typed_log or new_work_dir(spark, name)
+    lo = midnight(parse_day(first_day)) if first_day else None
+    hi = midnight(parse_day(last_day) + dt.timedelta(days=1)) if last_day else None
+    in_days = in_time_range("time", lo, hi)
+    # Rows without a time belong to no day; every load sets them aside.
+    loaded = checked.where(in_days | F.col("time").isNull())
+    quarantine = f"{out}/quarantine/days={first_day or 'first'}_{last_day or 'last'}"
     data_cols = [c for c in checked.columns if c != "valid"]
-    checked.where("valid").select(*data_cols).write.mode("overwrite").parquet(f"{out}/log")
-    checked.where("NOT valid").select(*data_cols).write.mode("overwrite").parquet(f"{out}/quarantine")
-    valid = spark.read.parquet(f"{out}/log").withColumn("valid", F.lit(True))
-    quarantined = spark.read.parquet(f"{out}/quarantine").withColumn("valid", F.lit(False))
+    write_partitioned(loaded.where("valid").select(*data_cols, event_date("time").alias(PARTITION_DATE)), f"{out}/log", PARTITION_DATE)
+    loaded.where("NOT valid").select(*data_cols).write.mode("overwrite").parquet(quarantine)
+    schema = checked.select(*data_cols).schema
+    valid = within(spark.read.schema(schema.add(PARTITION_DATE, "date")).parquet(f"{out}/log"), lo, hi).withColumn("valid", F.lit(True))
+    quarantined = spark.read.parquet(quarantine).withColumn("valid", F.lit(False))
     return valid.unionByName(quarantined).select(*checked.columns)
 
 
-def load_feed_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reads the feed log with its declared schema, flags each row, and sets aside rows missing a key."""
+def load_feed_actions(
+    spark: SparkSession, tables_dir: str, typed_log: str | None = None, first_day: str | None = None, last_day: str | None = None
+) -> DataFrame:
+    """Reads the feed log with its declared schema, flags each row, and sets aside rows missing a key.
+
+    ``typed_log`` is the lasting folder of the typed log and its quarantine. Only the dates from
+    ``first_day`` to ``last_day`` that have rows are loaded and replaced there; without these
+    bounds, all are. The same holds for messages.
+    """
     checked = logs.with_feed_checks(common.feed(spark, tables_dir))
     cols = [f.name for f in logs.FEED_SCHEMA.fields] + ["valid", "known_action"]
-    return _load_checked(checked.select(*cols), spark, "feed_actions")
+    return _load_checked(checked.select(*cols), spark, "feed_actions", typed_log, first_day, last_day)
 
 
-def load_message_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_message_actions(
+    spark: SparkSession, tables_dir: str, typed_log: str | None = None, first_day: str | None = None, last_day: str | None = None
+) -> DataFrame:
     """Reads the message log with its declared schema (either recipient spelling) and flags each row."""
     checked = logs.with_message_checks(common.messages(spark, tables_dir))
     cols = [f.name for f in logs.MESSAGE_SCHEMA.fields] + ["valid"]
-    return _load_checked(checked.select(*cols), spark, "message_actions")
+    return _load_checked(checked.select(*cols), spark, "message_actions", typed_log, first_day, last_day)
 
 
 def union_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

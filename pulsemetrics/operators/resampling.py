@@ -68,14 +68,16 @@ def sample_indices(
     occurrences (``array_distinct`` preserves order) and takes the first ``size``: a
     uniform sample without replacement. A row that falls short draws again with a 4x
     and then 16x budget; still short raises an error, so a sample is never silently
-    smaller. Raises :class:`SampleTooLarge` when a stratum has fewer than ``size`` units.
+    smaller. Of a sample of more than half its stratum, the units left out are drawn instead,
+    so the draws stay below ``N`` even where the sample is nearly everything. Raises
+    :class:`SampleTooLarge` when a stratum has fewer than ``size`` units.
     """
     spark = strata_sizes.sparkSession
     rows = strata_sizes.select(*strata, "n").collect()
     small = [r.asDict() for r in rows if r["n"] < size]
     if small:
         raise SampleTooLarge(f"sample of {size} is larger than its group: {small}")
-    budgets = [(r.asDict(), draw_budget(int(r["n"]), size)) for r in rows]
+    budgets = [(r.asDict(), draw_budget(int(r["n"]), min(size, int(r["n"]) - size))) for r in rows]
     stratum_rows = [
         tuple([i] + [r[k] for k in strata] + [int(r["n"]), m]) for i, (r, m) in enumerate(budgets)
     ]
@@ -99,17 +101,19 @@ def sample_indices(
             )
         )
 
+    drawn = F.least(F.lit(size), F.col("n") - size).cast("int")
     first = draws(F.col("_m"))
     second = draws(F.col("_m") * 4)
     third = draws(F.col("_m") * 16)
     chosen = (
-        F.when(F.size(first) >= size, first)
-        .when(F.size(second) >= size, second)
-        .when(F.size(third) >= size, third)
+        F.when(F.size(first) >= drawn, first)
+        .when(F.size(second) >= drawn, second)
+        .when(F.size(third) >= drawn, third)
         .otherwise(F.raise_error(F.lit("resampling drew too few distinct units")))
     )
-    picked = grid.select(*strata, "replicate", F.explode(F.slice(chosen, 1, size)).alias("idx"))
-    return picked
+    part = F.slice(chosen, F.lit(1), drawn)
+    rest = F.array_except(F.sequence(F.lit(0).cast("long"), F.col("n") - 1), part)
+    return grid.select(*strata, "replicate", F.explode(F.when(drawn == size, part).otherwise(rest)).alias("idx"))
 
 
 def sample_groups(

@@ -158,10 +158,12 @@ def aa_calibration(
     """
     aa = plans_of_kind(plans, "aa")
     units = materialize(units_with_plan(feed, aa))
-    sizes = units.groupBy("exp_name").agg(
+    found = units.groupBy("exp_name").agg(
         F.count_if(F.col("exp_group") == F.col("group_a")).alias("n_a_users"),
         F.count_if(F.col("exp_group") == F.col("group_b")).alias("n_b_users"),
     )
+    # From the plans, so that one without any units is rejected and not forgotten.
+    sizes = aa.select("exp_name").join(found, "exp_name", "left").fillna(0)
     big_enough = (F.col("n_a_users") >= size) & (F.col("n_b_users") >= size)
     fit = sizes.where(big_enough)
     rejected = sizes.where(~big_enough).withColumn(
