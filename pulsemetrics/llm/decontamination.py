@@ -127,6 +127,38 @@ def _agreed(pairs: Column) -> Column:
     )
 
 
+def _plain_text(text: Column) -> Column:
+    """All words of a text as written, in lower case, each between two spaces."""
+    return F.concat(F.lit(" "), F.array_join(F.transform(template_words(text), _value), " "), F.lit(" "))
+
+
+def _verbatim_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """(doc_id, item_id) of the items that documents hold word for word; None without items.
+
+    The first words of an item, at most a window of them, find the documents by their hash; the
+    whole text then decides. There are few widths of such beginnings, and each costs one hash
+    per word of a document.
+    """
+    words = F.split(F.trim("plain"), " ")
+    items = benchmark.select("item_id", _plain_text(F.col("text")).alias("plain")).where(F.size(words) >= MIN_PLAIN_WORDS)
+    width = F.least(F.size(words), F.lit(WINDOW_WORDS))
+    items = materialize(items.select("*", width.alias("width"), F.xxhash64(width, F.slice(words, F.lit(1), width)).alias("key")))
+    widths = [r["width"] for r in items.select("width").distinct().orderBy("width").collect()]
+    if not widths:
+        return None
+    texts = docs.where("doc_id is not null").select("doc_id", _plain_text(F.col("text")).alias("doc"))
+    spoken = F.split(F.trim("doc"), " ")
+
+    def keys(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("spoken") - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.xxhash64(F.lit(n), F.slice("spoken", i, F.lit(n))))
+
+    found = texts.select("doc_id", spoken.alias("spoken")).select("doc_id", F.explode_outer(F.array_distinct(F.concat(*map(keys, widths)))).alias("key"))
+    met = materialize(found.join(_small(items.select("key", "item_id")), "key").select("doc_id", "item_id").distinct())
+    held = texts.join(_small(met), "doc_id").join(_small(items.select("item_id", "plain")), "item_id")
+    return held.where(F.contains("doc", "plain")).select("doc_id", "item_id").distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, coverage, rewritten) for each benchmark item found in a document.
 
@@ -134,10 +166,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     order and distance: words may be added or left out between them, up to MAX_SHIFT at a time.
     Equal values of the item must stand for equal values in the document. Where one stands for
     several, windows count only with the one that it has in most places. rewritten tells
-    whether a value differs. Items shorter than a window are never found. Null texts and rows
-    without an id hold nothing; rows that share an id are taken together.
+    whether a value differs.
+
+    Items shorter than a window, and those that consist mostly of numbers, units and names, are
+    found word for word only; items of fewer than MIN_PLAIN_WORDS words say too little and
+    aren't searched for. Null texts and rows without an id hold nothing; rows that share an id
+    are taken together.
     """
     items = materialize(_item_windows(benchmark))
+    others = benchmark.where("item_id is not null").join(items.select("item_id").distinct(), "item_id", "left_anti")
+    verbatim = _verbatim_leaks(docs, others)
     known = _small(items.select("window").distinct())
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     windows = with_windows(texts).select("doc_id", F.explode_outer(F.array_union("windows", "named")).alias("window"))
@@ -166,7 +204,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     n_found = F.size(F.array_distinct("met.item_at"))
     n_found_clear = F.size(F.array_distinct(F.filter("met", lambda m: m["clear"])["item_at"]))
     share_clear = F.when(F.col("n_clear") > 0, n_found_clear / F.col("n_clear"))
-    return (
+    leaks = (
         found.join(lengths, "item_id")
         .withColumn("coverage", F.greatest(n_found / F.col("n_windows"), share_clear))
         .where(F.col("coverage") >= MIN_COVERAGE)
@@ -174,3 +212,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .groupBy("doc_id", "item_id")
         .agg(F.max("coverage").alias("coverage"), F.min("rewritten").alias("rewritten"))
     )
+    if verbatim is None:
+        return leaks
+    return leaks.unionByName(verbatim.select("*", F.lit(1.0).alias("coverage"), F.lit(False).alias("rewritten")))

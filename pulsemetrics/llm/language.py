@@ -69,51 +69,75 @@ def _emissions(features: _Features, weights: np.ndarray) -> np.ndarray:
     return np.add.reduceat(weights[features.grams], features.firsts) + weights[features.others].sum(axis=1)
 
 
-def _posteriors(scores: np.ndarray, moves: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Probability of each language at each word, by the forward-backward algorithm.
+@dataclass
+class _States:
+    """For each word and language: the weight of all paths up to the word, and of all after it."""
+
+    ahead: np.ndarray
+    after: np.ndarray
+    factor: np.ndarray
+
+    @property
+    def posteriors(self) -> np.ndarray:
+        """Probability of each language at each word."""
+        both = self.ahead * self.after
+        return both / both.sum(axis=1, keepdims=True)
+
+    def expected_moves(self, moves: np.ndarray, inner: np.ndarray) -> np.ndarray:
+        """How often each language is expected to follow each, over the moves into words ``inner``."""
+        arriving = self.factor[inner] * self.after[inner]
+        total = ((self.ahead[inner - 1] @ moves) * arriving).sum(axis=1, keepdims=True)
+        return moves * (self.ahead[inner - 1].T @ (arriving / total))
+
+
+def _states(scores: np.ndarray, moves: np.ndarray, first: np.ndarray) -> _States:
+    """The forward-backward algorithm.
 
     ``moves`` has the factors of the transitions, and ``first`` tells which words begin a text.
     At those the past doesn't matter, so all texts form one chain. It is cut into pieces that
     are worked on side by side: once to learn how each piece passes its past on, then, from
-    the true past of each, for the probabilities.
+    the true past of each, for the states.
     """
     n, size = scores.shape
     if not n:
-        return scores
+        return _States(scores, scores, scores)
     width = int(np.ceil(np.sqrt(n)))
     rows = -(-n // width)
     factor = np.ones((rows * width, size))
     factor[:n] = np.exp(scores - scores.max(axis=1, keepdims=True))
     starts = np.ones(rows * width, bool)
     starts[:n] = first
-    step = np.where(starts[:, None, None], 1.0, moves) * factor[:, None, :]
-    step = step.reshape(rows, width, size, size)
-
-    def passed(state: np.ndarray, matrices: np.ndarray) -> np.ndarray:
-        state = state @ matrices
-        return state / state.sum(axis=(1, 2), keepdims=True)
 
-    def sweep(steps: np.ndarray) -> np.ndarray:
+    def sweep(factors: np.ndarray, begins: np.ndarray, backwards: bool) -> np.ndarray:
         """The state after each step of a chain that starts evenly."""
+        factors, begins = factors.reshape(rows, width, 1, size), begins.reshape(rows, width, 1, 1)
+
+        def passed(state: np.ndarray, t: int) -> np.ndarray:
+            if backwards:
+                state = state * factors[:, t]
+            state = np.where(begins[:, t], state.sum(axis=2, keepdims=True), state @ (moves.T if backwards else moves))
+            if not backwards:
+                state = state * factors[:, t]
+            return state / state.sum(axis=(1, 2), keepdims=True)
+
         whole = np.broadcast_to(np.eye(size), (rows, size, size))
         for t in range(width):
-            whole = passed(whole, steps[:, t])
+            whole = passed(whole, t)
         begin = np.full((rows, 1, size), 1 / size)
         for r in range(1, rows):
             begin[r] = begin[r - 1] @ whole[r - 1]
             begin[r] /= begin[r].sum()
         out = np.empty((rows, width, size))
         for t in range(width):
-            begin = passed(begin, steps[:, t])
+            begin = passed(begin, t)
             out[:, t] = begin[:, 0]
         return out.reshape(rows * width, size)
 
-    ahead = sweep(step)
-    # Backwards: the state before a step is the step's matrix times the state after it.
-    back = sweep(step[::-1, ::-1].transpose(0, 1, 3, 2))[::-1]
+    ahead = sweep(factor, starts, False)
+    # Backwards, a step leads from the state after a word to the state before it.
+    back = sweep(factor[::-1], starts[::-1], True)[::-1]
     after = np.concatenate([back[1:], np.full((1, size), 1 / size)])
-    both = (ahead * after)[:n]
-    return both / both.sum(axis=1, keepdims=True)
+    return _States(ahead[:n], after[:n], factor[:n])
 
 
 @dataclass
@@ -130,7 +154,7 @@ class LanguageField:
         first = np.zeros(len(words.hashes), bool)
         first[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
         scores = _emissions(_features(words, self.lexicon, self.owner), self.weights)
-        return _posteriors(scores, np.exp(self.moves), first)
+        return _states(scores, np.exp(self.moves), first).posteriors
 
 
 def _lexicon(hashes: np.ndarray, label: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,6 +184,9 @@ def _training_rows(docs: DataFrame) -> list[Row]:
         return []
     shares = docs.sparkSession.createDataFrame(quotas, "lang string, quota long, share double")
     drawn = hashed.join(F.broadcast(shares), "lang").where(F.pmod("hash", F.lit(1 << 40)) < F.col("share") * (1 << 40))
+    # Of a long text, a run from a place that follows from its hash.
+    begin = 1 + F.pmod(F.xxhash64("hash"), F.greatest(F.lit(1), F.char_length("text") - TRAINING_CHARS + 1))
+    drawn = drawn.withColumn("text", F.substring("text", begin.cast("int"), F.lit(TRAINING_CHARS)))
     drawn = drawn.groupBy("lang", "quota", "hash").agg(F.min("text").alias("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("hash", F.lit(1 << 40)), "hash"))
     rows = drawn.withColumn("place", place).where("place <= quota").select("lang", "place", "text").collect()
@@ -173,8 +200,7 @@ def fit_field(docs: DataFrame) -> LanguageField:
     of words of different documents, so that transitions learn how texts switch. Rows without
     text or lang teach nothing.
     """
-    usable = docs.where("text is not null and lang is not null").where(F.char_length("text") <= TRAINING_CHARS)
-    rows = _training_rows(usable.select("text", "lang"))
+    rows = _training_rows(docs.where("text is not null and lang is not null").select("text", "lang"))
     languages = sorted({r["lang"] for r in rows})
     size = max(1, len(languages))
     field = LanguageField(
@@ -211,19 +237,16 @@ def fit_field(docs: DataFrame) -> LanguageField:
         spots = np.arange(n.sum()) + np.repeat(firsts[word] - starts, n)
         batch = _Features(grams[spots], starts, others[word])
         scores = _emissions(batch, field.weights)
-        p = _posteriors(scores, np.exp(field.moves), first)
-        error = truth - p
+        states = _states(scores, np.exp(field.moves), first)
+        error = truth - states.posteriors
         flat = np.concatenate([batch.grams, batch.others.ravel()])
         push = np.concatenate([np.repeat(error, n, axis=0), np.repeat(error, 3, axis=0)])
         used, at = np.unique(flat, return_inverse=True)
         slope = np.column_stack([np.bincount(at, push[:, k]) for k in range(size)]) / SEQUENCES
         squares[used] += slope**2
         field.weights[used] += 0.2 * slope / np.sqrt(squares[used])
-        # Expected transitions from the neighbours' probabilities, given the word scores.
         inner = np.flatnonzero(~first)
-        pair = p[inner - 1][:, :, None] * np.exp(field.moves) * p[inner][:, None, :]
-        pair /= pair.sum(axis=(1, 2), keepdims=True)
-        slope = (truth[inner - 1].T @ truth[inner] - pair.sum(axis=0)) / SEQUENCES
+        slope = (truth[inner - 1].T @ truth[inner] - states.expected_moves(np.exp(field.moves), inner)) / SEQUENCES
         move_squares += slope**2
         field.moves += 0.1 * slope / np.sqrt(move_squares)
     return field

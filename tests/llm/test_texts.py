@@ -1,10 +1,12 @@
 """Operators on documents, on small texts made up for the tests."""
 
 import base64
+import itertools
 import os
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -224,3 +226,35 @@ def test_personal_data_in_strict_formats(spark):
     assert strict == [[("card", 0, 19)], [("phone", 0, 17)], [], [], []]
 
 
+def test_short_and_arithmetic_questions_are_found_word_for_word(spark):
+    short, sums = "What is the capital of France?", "12 + 7 - 3 + 45 - 8 + 16 - 2 + 9 + 31 = ?"
+    before, after = " ".join(prose(1, 30)), " ".join(prose(2, 30))
+    others = [short.replace("France", "Spain"), sums.replace("45", "46"), "what is the capital", None, ""]
+    assert leaks_of(spark, short, [f"{before} {short} {after}", f"{before}\n{short.upper()}", *others]) == [0, 1]
+    assert leaks_of(spark, sums, [f"{before} {sums} {after}", sums, *others]) == [0, 1]
+    assert leaks_of(spark, "Yes, it is", ["Yes, it is", before]) == []
+
+
+def test_field_states_equal_enumeration():
+    """Three languages, seven words in two texts: all paths can be listed."""
+    pick = np.random.default_rng(2)
+    scores, moves = pick.normal(size=(7, 3)), np.exp(pick.normal(size=(3, 3)))
+    first = np.array([True, False, False, False, True, False, False])
+    posteriors, expected, total = np.zeros((7, 3)), np.zeros((3, 3)), 0
+    for path in itertools.product(range(3), repeat=7):
+        weight = np.exp(scores[range(7), path].sum()) * np.prod([moves[path[t - 1], path[t]] for t in range(7) if not first[t]])
+        total += weight
+        posteriors[range(7), path] += weight
+        for t in np.flatnonzero(~first):
+            expected[path[t - 1], path[t]] += weight
+    states = language._states(scores, moves, first)
+    assert np.allclose(states.posteriors, posteriors / total)
+    assert np.allclose(states.expected_moves(moves, np.flatnonzero(~first)), expected / total)
+
+
+def test_a_language_of_long_texts_only_is_learned(spark):
+    texts = [(" ".join(prose(i, 300)), "en") for i in range(6)] + [(" ".join(f"x{w}" for w in prose(i, 9000)), "xx") for i in range(2)]
+    field = language.fit_field(spark.createDataFrame(texts, "text string, lang string"))
+    assert field.languages == ["en", "xx"]
+    found = language.label_documents(table(spark, ["xw1 xw2 xw3 xw4", "w1 w2 w3 w4"]), field).orderBy("doc_id")
+    assert [r["lang_pred"] for r in found.collect()] == ["xx", "en"]
