@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -258,3 +259,15 @@ def test_a_language_of_long_texts_only_is_learned(spark):
     assert field.languages == ["en", "xx"]
     found = language.label_documents(table(spark, ["xw1 xw2 xw3 xw4", "w1 w2 w3 w4"]), field).orderBy("doc_id")
     assert [r["lang_pred"] for r in found.collect()] == ["xx", "en"]
+
+
+def test_sketches_keep_all_pairs_of_short_similar_texts(spark):
+    """Pairs with 4 of 5 shingles in common, among them some whose shingles share a part."""
+    pick = np.random.default_rng(6)
+    n = 3000
+    elements = pick.integers(0, 2**63, (n, 5)).astype(np.uint64)
+    whole = near_dedup.sketches(np.repeat(np.arange(n), 5), elements.ravel(), n)
+    less = near_dedup.sketches(np.repeat(np.arange(n), 4), elements[:, :4].ravel(), n)
+    pairs = spark.createDataFrame([(a, b) for a, b in zip(whole.tolist(), less.tolist())], "a array<long>, b array<long>")
+    assert pairs.where(near_dedup._may_be_similar("a", "b")).count() == n
+    assert pairs.select("a", F.lead("b").over(Window.orderBy("a")).alias("b")).where(near_dedup._may_be_similar("a", "b")).count() == 0
