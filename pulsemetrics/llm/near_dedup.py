@@ -25,8 +25,9 @@ BANDS, ROWS = 25, 5
 SMALL_BUCKET, LEADERS = 16, 8
 #: A sketch holds this many parts of a text's shingles. Pairs whose sketches agree in a smaller
 #: share of parts aren't read: at a similarity of 0.8, the limit is over 4 standard deviations away.
-#: Two parts are granted, as in a short text one shared part can cover another and weigh much.
-PARTS, MIN_AGREEMENT, GRANTED = 1024, 0.76, 2
+PARTS, MIN_AGREEMENT = 1024, 0.76
+#: In texts of few parts, one that covers another weighs much: up to so many, some are granted.
+FEW_PARTS, GRANTED = 16, 2
 #: Shingles are ordered by how often their hash modulo this number occurs.
 COUNTED_VALUES = 1 << 20
 #: Ids of candidates are broadcast up to this number (16 bytes each), else joined by shuffle.
@@ -104,7 +105,9 @@ def _may_be_similar(a: str, b: str) -> Column:
         differ = " | ".join(f"({a}[{i + k}] ^ {b}[{i + k}])" for k in range(3))
         agree.append(f"bit_count({a}[{i + 3}] & {b}[{i + 3}] & ~({differ}))")
         parts.append(f"bit_count({a}[{i + 3}] | {b}[{i + 3}])")
-    return F.expr(" + ".join(agree)) + GRANTED >= MIN_AGREEMENT * (F.expr(" + ".join(parts)) + GRANTED)
+    agree, parts = F.expr(" + ".join(agree)), F.expr(" + ".join(parts))
+    granted = F.when(parts <= FEW_PARTS, GRANTED).otherwise(0)
+    return agree + granted >= MIN_AGREEMENT * (parts + granted)
 
 
 def band_keys(docs: DataFrame) -> DataFrame:
