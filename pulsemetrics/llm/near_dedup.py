@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pulsemetrics.llm.batches import stored, with_batch_columns
 from pulsemetrics.llm.components import components
 from pulsemetrics.llm.words import BASE, mix, shingles, words_of
+from pulsemetrics.session import materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -145,7 +146,7 @@ def band_keys(docs: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The rows of ``pairs`` (a, b, ...) whose texts are at least MIN_SIMILARITY alike."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     texts = docs.join(ids, "doc_id", "left_semi")
