@@ -48,7 +48,8 @@ def test_no_python_evaluation(spark, sf001, job):
         (logs.closed_buckets, "LessThan(time,2024-03-21T09:30)"),
         (kpis.first_seen, "GreaterThanOrEqual(time,2024-01-20T00:00)"),
         (reports.feed_trend_series, "GreaterThanOrEqual(time,2024-04-22T00:00)"),
-        (alerts.alert_overlay, "GreaterThanOrEqual(time,2024-03-13T00:00)"),
+        # The first of the overlay's three days; days between them aren't read.
+        (alerts.alert_overlay, "Or(Or(And(GreaterThanOrEqual(time,2024-03-21T00:00),LessThan(time,2024-03-21T09:30))"),
         (experiments.experiment_units, "GreaterThanOrEqual(time,2024-02-26T00:00)"),
     ],
     ids=["trailing_days", "closed_buckets", "first_seen", "feed_trend_series", "alert_overlay", "experiment_units"],
