@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsemetrics.functions.columns import parse_day
 from pulsemetrics.jobs import common
-from pulsemetrics.operators import buckets, filters, seasonal, series
+from pulsemetrics.operators import buckets, drivers, filters, seasonal, series
 from pulsemetrics.plans import alerts
 from pulsemetrics.session import materialize, new_work_dir
 from pulsemetrics.sinks.outbox import publish, write_outbox
@@ -49,6 +49,12 @@ def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasonal.detect_anomalies(bucket_metrics(spark, tables_dir), buckets.ALERT_METRICS, THRESHOLD)
 
 
+def alert_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What drove each alert of the whole history: the metric by OS, gender and age."""
+    found = materialize(detect_anomalies(spark, tables_dir).where("is_alert"))
+    return drivers.alert_drivers(found, common.feed(spark, tables_dir), common.messages(spark, tables_dir))
+
+
 def seeded_outbox(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A fresh outbox holding the messages already sent, as they are stored: in one piece."""
     path = new_work_dir(spark, name) + "/outbox"
@@ -148,6 +154,33 @@ WHERE s.value IS NOT NULL"""
 
 SCORED_BUCKETS_SQL = scored_sql(BOTH_LOG_BUCKETS_SQL)
 
+_SLICES_SQL = """unnest([{'d': 'os', 'v': os}, {'d': 'gender', 'v': if(gender = 0, 'male', 'female')},
+                          {'d': 'age', 'v': CAST(age AS VARCHAR)}], recursive := true)"""
+
+ALERT_DRIVERS_SQL = f"""
+WITH a AS (SELECT * FROM ({SCORED_BUCKETS_SQL}) WHERE is_alert),
+f AS (
+  SELECT ts, d, v, count(DISTINCT user_id) AS users_feed, count_if(action = 'like') AS likes, count_if(action = 'view') AS views
+  FROM (SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, user_id, action, {_SLICES_SQL} FROM feed_actions) GROUP BY ALL),
+m AS (
+  SELECT ts, d, v, count(DISTINCT user_id) AS users_messages, count(*) AS messages
+  FROM (SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, user_id, {_SLICES_SQL} FROM message_actions) GROUP BY ALL),
+s AS (
+  SELECT ts, d, v, 'users_feed' AS metric, CAST(users_feed AS DOUBLE) AS value FROM f
+  UNION ALL SELECT ts, d, v, 'likes', likes FROM f UNION ALL SELECT ts, d, v, 'views', views FROM f
+  UNION ALL SELECT ts, d, v, 'ctr', likes / nullif(views, 0) FROM f
+  UNION ALL SELECT ts, d, v, 'users_messages', users_messages FROM m UNION ALL SELECT ts, d, v, 'messages', messages FROM m),
+r AS (
+  SELECT a.ts, a.metric, s.d, s.v, if(a.metric = 'ctr', NULL, 0) AS none,
+         coalesce(max(value) FILTER (s.ts = a.ts), none) AS cur,
+         coalesce(max(value) FILTER (s.ts = a.ts - INTERVAL 1 DAY), none) AS day,
+         coalesce(max(value) FILTER (s.ts = a.ts - INTERVAL 7 DAY), none) AS week,
+         any_value(current_value - day_ago) AS by_day, any_value(current_value - week_ago) AS by_week
+  FROM a JOIN s ON s.metric = a.metric AND s.ts IN (a.ts, a.ts - INTERVAL 1 DAY, a.ts - INTERVAL 7 DAY) GROUP BY 1, 2, 3, 4)
+SELECT ts, metric, d AS dimensions, v AS dimensions_value, cur AS current_value, day AS day_ago, week AS week_ago,
+       if(metric = 'ctr', NULL, (cur - day) / by_day) AS share_day, if(metric = 'ctr', NULL, (cur - week) / by_week) AS share_week
+FROM r"""
+
 BUCKET_BASELINES_SQL = long_buckets_sql(BOTH_LOG_BUCKETS_SQL) + """
 SELECT s.ts, s.metric, s.value, d.value AS day_ago, w.value AS week_ago
 FROM s

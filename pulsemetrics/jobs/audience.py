@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsemetrics.functions.columns import parse_day
 from pulsemetrics.jobs import common
-from pulsemetrics.operators import audience
+from pulsemetrics.operators import audience, churn
 from pulsemetrics.operators.kpis import new_users_from_user_days
 from pulsemetrics.plans.user_days import load_user_days, read_user_days
 from pulsemetrics.session import new_work_dir
@@ -34,6 +34,11 @@ def active_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.active_audience(common.feed(spark, tables_dir), common.messages(spark, tables_dir))
 
 
+def churn_risk(spark: SparkSession, tables_dir: str, as_of: str = common.CHURN_AS_OF) -> DataFrame:
+    """Every recently active user's chance of leaving, for win-back messages."""
+    return churn.leave_probability(common.feed(spark, tables_dir), common.messages(spark, tables_dir), as_of)
+
+
 def first_seen_table(
     spark: SparkSession, tables_dir: str, as_of: str = common.REPORT_AS_OF, user_days: str | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pulsemetrics.sources.logs import read_experiments, read_feed_actions, read_
 REPORT_AS_OF = "2024-04-29 11:00:00"
 ALERT_AS_OF = "2024-03-21 09:40:00"
 SLICE_AS_OF = "2024-01-13 23:00:00"
+CHURN_AS_OF = "2024-04-15 11:00:00"
 BACKFILL_START = "2024-01-10"
 BACKFILL_END = "2024-01-25"
 LATE_LAST_RUN = "2024-01-12 23:00:00"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsemetrics.jobs import common
 from pulsemetrics.operators import experiments as ex
-from pulsemetrics.operators import resampling
+from pulsemetrics.operators import resampling, sizing
 from pulsemetrics.operators.series import histogram as bin_counts
 from pulsemetrics.operators.ttests import TEST_COLUMNS, student_ttest as student, welch_ttest as welch
 from pulsemetrics.plans import experiments as plans
@@ -173,6 +173,22 @@ def aa_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL over DuckDB views named like the tables.
 
+def experiment_sizing(spark: SparkSession, tables_dir: str, as_of: str = common.REPORT_AS_OF, n_groups: int = 5) -> DataFrame:
+    """The smallest CTR difference that an A/B test of each length could detect."""
+    return sizing.experiment_sizing(common.feed(spark, tables_dir), as_of, n_groups)
+
+
+EXPERIMENT_SIZING_SQL = """
+WITH f AS (SELECT user_id, action, date_diff('day', CAST(time AS DATE), DATE '2024-04-29') AS ago FROM feed_actions
+           WHERE time < DATE '2024-04-29'),
+l AS (SELECT unnest(generate_series(1, max(ago))) AS days FROM f),
+u AS (SELECT days, user_id, count_if(action = 'like') / nullif(count_if(action = 'view'), 0) AS ctr
+      FROM l JOIN f ON ago <= days GROUP BY ALL),
+g AS (SELECT days, count(ctr) AS users, count(ctr) // 5 AS group_users, avg(ctr) AS mean_ctr, var_samp(ctr) AS v FROM u GROUP BY 1),
+d AS (SELECT *, 2.801585 * sqrt(2 * v / nullif(group_users, 0)) AS detectable FROM g)
+SELECT CAST(days AS INT) AS days, users, group_users, mean_ctr, detectable, 100 * detectable / nullif(mean_ctr, 0) AS detectable_pct
+FROM d"""
+
 UNITS_SQL = """
 SELECT exp_name, exp_group, user_id, likes, views, CAST(likes AS DOUBLE) / NULLIF(views, 0) AS ctr
 FROM (

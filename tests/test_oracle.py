@@ -46,6 +46,8 @@ PAIRS = [
     (alerts.seasonal_baselines, alerts.BUCKET_BASELINES_SQL),
     (alerts.detect_anomalies, alerts.SCORED_BUCKETS_SQL),
     (alerts.alert_overlay, alerts.OVERLAY_SQL),
+    (alerts.alert_drivers, alerts.ALERT_DRIVERS_SQL),
+    (experiments.experiment_sizing, experiments.EXPERIMENT_SIZING_SQL),
     (experiments.experiment_units, experiments.UNITS_SQL),
     (experiments.group_sizes, experiments.GROUP_SIZES_SQL),
     (experiments.pooled_ratio, experiments.POOLED_CTR_SQL),
@@ -79,8 +81,10 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
         (slices.dimension_slices, slices.ACTIVITY_SLICES_SQL),
         (alerts.detect_anomalies, alerts.SCORED_BUCKETS_SQL),
         (experiments.ab_report, experiments.AB_REPORT_SQL),
+        (alerts.alert_drivers, alerts.ALERT_DRIVERS_SQL),
+        (experiments.experiment_sizing, experiments.EXPERIMENT_SIZING_SQL),
     ],
-    ids=["feed_daily_kpis", "dimension_slices", "detect_anomalies", "ab_report"],
+    ids=["feed_daily_kpis", "dimension_slices", "detect_anomalies", "ab_report", "alert_drivers", "experiment_sizing"],
 )
 def test_matches_reference_sql_on_sample(spark, sf01, job, sql):
     assert_same_rows(job(spark, sf01).collect(), duck(sf01).execute(sql).fetchall())
