@@ -1,8 +1,9 @@
 """Nearest neighbours by inner product from randomly rotated one-bit codes.
 
-Each vector is stored as the signs of its rotated components, packed into bits, with two
-correction scalars. They give an estimate of an inner product and a bound of its error; only
-vectors whose upper bound reaches the k-th lower bound are ranked by their exact product.
+Each vector is rotated into a space of more dimensions and stored as the signs there, packed
+into bits, with two correction scalars. They give an estimate of an inner product and a bound of
+its error. The vectors with the best estimates are ranked by their exact products first; then
+only those whose upper bound reaches the k-th best of these follow.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from pulsemetrics.session import materialize
 
 #: Width of the error bound in standard deviations of the estimate.
 ERROR_WIDTH = 3.0
+#: Bits of a code for each component of a vector. More bits narrow the error bound.
+BITS_PER_COMPONENT = 8
+#: Vectors ranked exactly before the bounds decide, for each neighbour that is wanted.
+FIRST_RANKED = 4
 #: Vectors in a block of the index, and queries that go through it together.
 BLOCK_ROWS, BLOCK_QUERIES = 4096, 4096
 
@@ -42,7 +47,8 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 @functools.lru_cache(maxsize=1)
 def _rotation(size: int) -> np.ndarray:
-    return np.linalg.qr(np.random.default_rng(11).standard_normal((size, size)))[0]
+    """The rows of a random rotation that vectors of ``size``, filled up with zeros, meet."""
+    return np.linalg.qr(np.random.default_rng(11).standard_normal((size * BITS_PER_COMPONENT, size)))[0].T
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -61,33 +67,45 @@ def add_codes(vectors: DataFrame) -> DataFrame:
         norm = np.linalg.norm(x, axis=1)
         rotated = (x / norm[:, None]) @ _rotation(x.shape[1])
         codes = [bits.tobytes() for bits in np.packbits(rotated > 0, axis=1)]
-        return [pa.array(codes, pa.binary()), pa.array(norm), pa.array(np.abs(rotated).sum(axis=1) / np.sqrt(x.shape[1]))]
+        return [pa.array(codes, pa.binary()), pa.array(norm), pa.array(np.abs(rotated).sum(axis=1) / np.sqrt(rotated.shape[1]))]
 
     fields = [("code", T.BinaryType()), ("norm", T.DoubleType()), ("agreement", T.DoubleType())]
     return with_batch_columns(vectors, compute, [T.StructField(n, t) for n, t in fields])
 
 
+def ranked_exactly(query: np.ndarray, x: np.ndarray, estimate: np.ndarray, spread: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in ``x`` that can be among the k best for ``query``, and their inner products.
+
+    Estimates of -inf mark vectors that take no part.
+    """
+    n_first = FIRST_RANKED * k
+    cut = np.partition(estimate, -n_first)[-n_first] if len(estimate) > n_first else -np.inf
+    first = np.flatnonzero((estimate >= cut) & (estimate > -np.inf))
+    score = (x[first] * query).sum(axis=1)
+    least = np.partition(score, -k)[-k] if len(score) > k else -np.inf
+    more = np.flatnonzero((estimate + spread >= least) & (estimate < cut))
+    return np.concatenate([first, more]), np.concatenate([score, (x[more] * query).sum(axis=1)])
+
+
 def _search_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
     """The k best of a block for each query, ranked by exact inner products."""
     out = {"query_id": [], "vec_id": [], "score": []}
     if queries.num_rows and block.num_rows:
         q, x = _matrix(queries["embedding"]), _matrix(block["embedding"])
         ids, own = block["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-        size = x.shape[1]
+        rotation = _rotation(x.shape[1])
+        bits = rotation.shape[1]
         packed = np.frombuffer(b"".join(block["code"].to_pylist()), np.uint8).reshape(len(x), -1)
-        signs = np.unpackbits(packed, axis=1, count=size).astype(np.float32) * 2 - 1
+        signs = np.unpackbits(packed, axis=1, count=bits).astype(np.float32) * 2 - 1
         norm, agreement = block["norm"].to_numpy(), block["agreement"].to_numpy()
-        scale = norm / (agreement * np.sqrt(size))
-        error = ERROR_WIDTH * norm * np.sqrt(np.maximum(0, 1 - agreement**2) / max(1, size - 1)) / agreement
-        rotated = (q @ _rotation(size)).astype(np.float32)
+        scale = norm / (agreement * np.sqrt(bits))
+        error = ERROR_WIDTH * norm * np.sqrt(np.maximum(0, 1 - agreement**2) / (bits - 1)) / agreement
+        rotated = (q @ rotation).astype(np.float32)
         for i in range(0, len(q), 256):
             estimates = (rotated[i : i + 256] @ signs.T) * scale
             for j, estimate in enumerate(estimates, i):
-                spread = error * np.linalg.norm(q[j]) + 1e-6
-                lower = np.where(ids == own[j], -np.inf, estimate - spread)
-                least = np.partition(lower, -k)[-k] if len(lower) > k else -np.inf
-                near = np.flatnonzero((estimate + spread >= least) & (ids != own[j]))
-                score = (x[near] * q[j]).sum(axis=1)
+                estimate[ids == own[j]] = -np.inf
+                near, score = ranked_exactly(q[j], x, estimate, error * np.linalg.norm(q[j]) + 1e-6, k)
                 best = np.lexsort((ids[near], -score))[:k]
                 out["query_id"].append(np.full(len(best), own[j]))
                 out["vec_id"].append(ids[near][best])

@@ -27,6 +27,29 @@ def test_search_finds_the_nearest(spark):
     assert hits >= 0.99 * 75 * 20
 
 
+def test_few_vectors_are_ranked_exactly(spark, monkeypatch):
+    x = np.random.default_rng(5).standard_normal((4000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    block = vector_search.add_codes(df).toArrow()
+    queries_of = block.filter([i % 40 == 0 for i in block["vec_id"].to_pylist()])
+    ranked, whole = [], vector_search.ranked_exactly
+
+    def counted(*args):
+        found = whole(*args)
+        ranked.append(len(found[0]))
+        return found
+
+    monkeypatch.setattr(vector_search, "ranked_exactly", counted)
+    found = vector_search._search_block(queries_of, block, 20).to_pandas()
+    assert np.mean(ranked) < 0.1 * len(x)
+    scores = x[::40] @ x.T
+    scores[np.arange(100), np.arange(0, 4000, 40)] = -np.inf
+    best = np.sort(scores, axis=1)[:, -20]
+    hits = sum(score >= best[query // 40] - 1e-12 for query, score in zip(found["query_id"], found["score"]))
+    assert hits >= 0.99 * 2000
+
+
 def test_search_among_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0, 1.0])], VECTORS)
     rows = vector_search.nearest(few, F.col("vec_id") == 0).collect()
@@ -50,6 +73,17 @@ def test_rules_then_reputation(spark):
     assert (rows[None]["host"], rows["no url"]["path"]) == ("", "")
 
 
+def test_new_hosts_are_judged_by_their_domain(spark):
+    # Made-up outcomes: every host of one domain is bad, those of another are fine.
+    pages = [(f"http://h{h}.{domain}/{i}", bad) for domain, bad in (("farm.com", True), ("paper.com", False)) for h in range(8) for i in range(20)]
+    pages += [("http://new.farm.com/1", None), ("http://new.paper.com/1", None), ("http://once.paper.com/1", True)]
+    df = spark.createDataFrame(pages, "url string, bad boolean")
+    rows = {r["host"]: r for r in url_reputation.judge_urls(df, [], F.col("bad")).collect()}
+    assert rows["new.farm.com"]["verdict"] == "block" and rows["new.paper.com"]["verdict"] == "allow"
+    # One bad page doesn't outweigh the good name of its domain.
+    assert rows["once.paper.com"]["verdict"] == "allow"
+
+
 def test_hosts_with_junk_words_are_blocked(spark, tmp_path):
     # Made-up pages whose text is fine everywhere.
     html = " ".join(f"word{i}" for i in range(50))
