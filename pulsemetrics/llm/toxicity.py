@@ -108,7 +108,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chai
     ``labels`` has doc_id and a 0/1 column per category, in the order of the chain; the last
     one is the overall verdict. Later categories learn from out-of-fold probabilities of the
     earlier ones, so they see them as wrong as they are on new documents. Without labels, or
-    if all are alike, the probabilities are the share of positive labels.
+    if all are alike, the probabilities don't depend on the text; without positive ones, no
+    document is toxic.
     """
     drawn = labels.where("doc_id is not null").dropna(subset=categories).select("doc_id", *categories)
     drawn = materialize(drawn.orderBy(F.xxhash64("doc_id"), *categories).limit(TRAINING_DOCS))
@@ -142,9 +143,10 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chai
 
 
 def _best_threshold(p: np.ndarray, y: np.ndarray) -> float:
-    """The probability from which on verdicts have the best F1 score; 0.5 without positives."""
+    """The probability from which on verdicts have the best F1 score; without positives, no
+    document gets a verdict."""
     if not y.any():
-        return 0.5
+        return np.inf
     levels = np.unique(p)
     order = np.sort(p), np.sort(p[y == 1])
     said, right = (len(o) - np.searchsorted(o, levels) for o in order)
