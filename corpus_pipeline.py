@@ -1,7 +1,8 @@
 """Cleaning of a document corpus in stages, from raw documents to token ids.
 
 Each stage takes (spark, docs, sf_dir) and returns what it keeps; ``run`` applies them in turn
-to the documents of a folder of tables. Between stages the documents are written once to the
+to the documents of a folder of tables. A null text counts as empty, empty tables give empty
+results, and columns beyond those of COLUMNS are left out. Between stages the documents are written once to the
 cluster's shared folder, so a lost executor repeats no earlier stage.
 """
 
@@ -29,9 +30,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates: the one with the smallest doc_id."""
-    classes = near_dedup.near_duplicates(docs)
-    return docs.select(COLUMNS).join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti")
+    """One document of each class of near-duplicates: the one with the smallest doc_id.
+
+    Of rows that share a doc_id one stays; rows without a doc_id all stay.
+    """
+    classes = stored(near_dedup.near_duplicates(docs), "near_dedup")
+    kept = docs.select(COLUMNS).join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti")
+    repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    others = [c for c in COLUMNS if c != "doc_id"]
+    single = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*others)).alias("row"))
+    return kept.join(repeated, "doc_id", "left_anti").union(single.select("doc_id", "row.*")).select(COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
