@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pulsemetrics.jobs import alerts, experiments, kpis, logs, quality, reports, slices
+from pulsemetrics.jobs import alerts, experiments, kpis, logs, quality, recommendations, reports, slices
 from tests.conftest import assert_same_rows, duck
 
 PAIRS = [
@@ -63,6 +63,7 @@ PAIRS = [
     (experiments.compare_sensitivity, experiments.SENSITIVITY_SQL),
     (experiments.ab_report, experiments.AB_REPORT_SQL),
     (experiments.histogram, experiments.CTR_HISTOGRAM_SQL),
+    (recommendations.post_recommendations, recommendations.POST_RECOMMENDATIONS_SQL),
     (quality.landing_delay_profile, quality.LANDING_PROFILE_SQL),
     (quality.report_restatement, quality.RESTATED_FIGURES_SQL),
     (quality.slice_reconciliation, quality.SLICE_RECONCILIATION_SQL),
@@ -83,8 +84,9 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
         (experiments.ab_report, experiments.AB_REPORT_SQL),
         (alerts.alert_drivers, alerts.ALERT_DRIVERS_SQL),
         (experiments.experiment_sizing, experiments.EXPERIMENT_SIZING_SQL),
+        (recommendations.post_recommendations, recommendations.POST_RECOMMENDATIONS_SQL),
     ],
-    ids=["feed_daily_kpis", "dimension_slices", "detect_anomalies", "ab_report", "alert_drivers", "experiment_sizing"],
+    ids=["feed_daily_kpis", "dimension_slices", "detect_anomalies", "ab_report", "alert_drivers", "experiment_sizing", "post_recommendations"],
 )
 def test_matches_reference_sql_on_sample(spark, sf01, job, sql):
     assert_same_rows(job(spark, sf01).collect(), duck(sf01).execute(sql).fetchall())
