@@ -1,9 +1,10 @@
 """Streaming quarter-hour buckets of both logs, emitted once each bucket has closed.
 
 Both logs are tagged and unioned, an event-time watermark on each bounds lateness, and exact
-distinct users come from a two-level aggregate: first per (bucket, log, user), then
-per bucket. State is held only for buckets still open; append mode emits a bucket once,
-after the watermark passes its end.
+distinct users come from a two-level aggregate: first a set of users per (bucket, log, share
+of the users), then their sizes per bucket. So state has a few rows for each open bucket, not
+one for each of its users, and no set holds all users of a busy bucket. Append mode emits a
+bucket once, after the watermark passes its end.
 
 Watermarks need ``TIMESTAMP`` values, so the zone-free log times are mapped to the
 instant with the same digits in UTC and back; the session time zone never shifts them.
@@ -11,7 +12,7 @@ instant with the same digits in UTC and back; the session time zone never shifts
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +21,9 @@ from pulsemetrics.operators.buckets import BUCKET_COLUMNS
 from pulsemetrics.sources.files import is_folder, matching
 from pulsemetrics.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA, table_path
 
+# Sets that the users of one bucket and log are divided into.
+USER_SHARES = 8
+
 
 def read_log_stream(spark: SparkSession, folder: str, table: str, kind: str, max_files: int | None = None) -> DataFrame:
     """A streaming read of the log ``table`` in ``folder`` with the declared schema.
@@ -62,19 +66,28 @@ def bucket_stream(feed: DataFrame, messages: DataFrame, delay: str = "49 hours",
     # One watermark per log; Spark keeps the minimum, so a log that runs ahead never
     # makes the other log's rows look late.
     events = f.withWatermark("event_ts", delay).unionByName(m.withWatermark("event_ts", delay))
-    per_user = events.groupBy(F.window("event_ts", f"{minutes} minutes").alias("bucket"), "log", "user_id").agg(
+    share = F.pmod(F.xxhash64("user_id"), F.lit(USER_SHARES)).alias("share")
+    per_share = events.groupBy(F.window("event_ts", f"{minutes} minutes").alias("bucket"), "log", share).agg(
+        F.collect_set("user_id").alias("users"),
+        # Rows without a user count as one more user.
+        F.max(F.col("user_id").isNull().cast("int")).alias("unnamed"),
         F.sum(F.coalesce("like", F.lit(0))).alias("likes"),
         F.sum(F.coalesce("view", F.lit(0))).alias("views"),
         F.count(F.lit(1)).alias("rows"),
     )
+    per_share = per_share.withColumn("users", F.size("users") + F.col("unnamed"))
     is_feed = F.col("log") == "feed"
     is_msg = F.col("log") == "message"
-    per_bucket = per_user.groupBy(F.window(F.window_time("bucket"), f"{minutes} minutes").alias("bucket")).agg(
-        F.count_if(is_feed).alias("users_feed"),
-        F.count_if(is_msg).alias("users_messages"),
-        F.sum(F.when(is_feed, F.col("likes")).otherwise(0)).cast("long").alias("likes"),
-        F.sum(F.when(is_feed, F.col("views")).otherwise(0)).cast("long").alias("views"),
-        F.sum(F.when(is_msg, F.col("rows")).otherwise(0)).cast("long").alias("messages"),
+
+    def total(log: Column, column: str) -> Column:
+        return F.sum(F.when(log, F.col(column)).otherwise(0)).cast("long").alias(column)
+
+    per_bucket = per_share.groupBy(F.window(F.window_time("bucket"), f"{minutes} minutes").alias("bucket")).agg(
+        total(is_feed, "users").alias("users_feed"),
+        total(is_msg, "users").alias("users_messages"),
+        total(is_feed, "likes"),
+        total(is_feed, "views"),
+        total(is_msg, "rows").alias("messages"),
     )
     both = per_bucket.where((F.col("users_feed") > 0) & (F.col("users_messages") > 0))
     ts = instant_to_ntz(F.col("bucket.start"))
