@@ -1,11 +1,14 @@
 """Streaming jobs over logs stored as files, as folders and by date, and the activity load."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from pulsemetrics.jobs import common, streams
 from pulsemetrics.session import new_work_dir
 from pulsemetrics.sources.logs import table_path
+from pulsemetrics.streaming.buckets import USER_SHARES, bucket_stream, start_bucket_history
 from tests.conftest import assert_same_rows, duck
 from tests.helpers import feed_rows, message_rows
 
@@ -67,3 +70,19 @@ def test_activity_load_goes_on_after_a_stop_and_skips_double_deliveries(spark):
     query.processAllAvailable()
     query.stop()
     assert streams.read_activity_log(spark, f"{lasting}/table").count() == 5
+
+
+def test_buckets_of_many_users_keep_few_rows_of_state(spark):
+    """300 users in the first bucket; the second, three days later, closes it."""
+    folder, out = new_work_dir(spark, "test"), new_work_dir(spark, "test")
+    feed = [(user, action, "2024-03-01 10:00:00") for user in range(300) for action in ("view", "view", "like")]
+    feed_rows(spark, [*feed, (1, "view", "2024-03-04 10:00:00")]).write.parquet(table_path(folder, "feed_actions"))
+    messages = [(user % 200, 1, "2024-03-01 10:05:00") for user in range(250)]
+    message_rows(spark, [*messages, (1, 1, "2024-03-04 10:00:00")]).write.parquet(table_path(folder, "message_actions"))
+    query = start_bucket_history(bucket_stream(*streams._logs(spark, folder)), f"{out}/history", f"{out}/checkpoint")
+    query.processAllAvailable()
+    progress = query.recentProgress
+    query.stop()
+    assert 0 < max(state["numRowsTotal"] for p in progress for state in json.loads(p.json)["stateOperators"]) <= 2 * USER_SHARES + 2
+    (bucket,) = spark.read.parquet(f"{out}/history").collect()
+    assert (bucket["users_feed"], bucket["users_messages"], bucket["likes"], bucket["views"], bucket["messages"]) == (300, 200, 300, 600, 250)
