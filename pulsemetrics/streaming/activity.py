@@ -3,14 +3,15 @@
 Double deliveries agree in every column, also in their landing time. Each micro-batch is
 reduced to distinct rows, and those that the table already holds are left out: only its
 partitions of the same dates and its rows of the same landing times are looked at. So nothing
-is kept in streaming state, and no row is ever too late.
+is kept in streaming state, and no row is ever too late. Rows are shuffled once, by date and
+share of the users, which brings equal rows together and also gives few files per date.
 
 A batch is stored under its own partition of each date, which a repeated attempt replaces.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +27,8 @@ ACTIVITY_LOG_SCHEMA = T.StructType(
     [T.StructField("log", T.StringType()), T.StructField("event_date", T.DateType()), *(T.StructField(c, _TYPES[c]) for c in _ORDER)]
 )
 ACTIVITY_LOG_COLUMNS = ACTIVITY_LOG_SCHEMA.fieldNames()
+# A date with more rows is divided among several tasks.
+SHARE_ROWS = 500_000
 
 
 def activity_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -44,11 +47,8 @@ class ActivityBatchWriter:
         self.table_path = table_path
         self.quarantine_path = quarantine_path
 
-    def _stored(self, rows: DataFrame, batch: str) -> DataFrame | None:
-        """What other batches stored of the dates and landing times of ``rows``."""
-        spark = rows.sparkSession
-        landed = F.array(F.min("received_at"), F.max("received_at"))
-        spans = rows.groupBy("event_date").agg(landed.alias("landed")).collect()
+    def _stored(self, spark: SparkSession, spans: list[Row], batch: str) -> DataFrame | None:
+        """What other batches stored of the dates and landing times in ``spans``."""
         paths = [p for r in spans for p in matching(spark, f"{self.table_path}/event_date={r['event_date']}/batch=*") if not p.endswith(f"/batch={batch}")]
         if not paths:
             return None
@@ -59,6 +59,18 @@ class ActivityBatchWriter:
             stored = stored.where(F.col("received_at").between(first, last) | F.col("received_at").isNull())
         return stored.select(*ACTIVITY_LOG_COLUMNS)
 
+    def new_rows(self, valid: DataFrame, batch: str) -> DataFrame:
+        """The distinct rows of ``valid`` that no other batch has stored."""
+        landed = F.array(F.min("received_at"), F.max("received_at"))
+        spans = valid.groupBy("event_date").agg(landed.alias("landed"), F.count("*").alias("n")).collect()
+        stored = self._stored(valid.sparkSession, spans, batch)
+        rows = valid.withColumn("stored", F.lit(False))
+        if stored is not None:
+            rows = rows.unionByName(stored.withColumn("stored", F.lit(True)))
+        shares = 1 + max((r["n"] for r in spans), default=0) // SHARE_ROWS
+        rows = rows.withColumn("share", F.pmod(F.xxhash64("user_id"), F.lit(shares))).repartition("event_date", "share")
+        return rows.groupBy(*ACTIVITY_LOG_COLUMNS, "share").agg(F.bool_or("stored").alias("stored")).where("not stored").select(*ACTIVITY_LOG_COLUMNS)
+
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         # Batch ids start again with a new checkpoint, so the query's own id goes with them.
         query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -67,11 +79,7 @@ class ActivityBatchWriter:
         try:
             invalid = rows.where("not valid").select(*ACTIVITY_LOG_COLUMNS)
             invalid.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch}")
-            valid = rows.where("valid").select(*ACTIVITY_LOG_COLUMNS).distinct()
-            stored = self._stored(valid, batch)
-            new = valid if stored is None else valid.subtract(stored)
-            # Few files per date, while a large date is still written by several tasks.
-            new = new.withColumn("batch", F.lit(batch)).hint("rebalance", "event_date")
+            new = self.new_rows(rows.where("valid").select(*ACTIVITY_LOG_COLUMNS), batch).withColumn("batch", F.lit(batch))
             write_partitioned(new, self.table_path, "event_date", "batch")
         finally:
             rows.unpersist()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pulsemetrics.jobs import common, streams
 from pulsemetrics.session import new_work_dir
 from pulsemetrics.sources.logs import table_path
+from pulsemetrics.streaming.activity import ActivityBatchWriter, activity_rows
 from pulsemetrics.streaming.buckets import USER_SHARES, bucket_stream, start_bucket_history
 from tests.conftest import assert_same_rows, duck
 from tests.helpers import feed_rows, message_rows
@@ -86,3 +87,10 @@ def test_buckets_of_many_users_keep_few_rows_of_state(spark):
     assert 0 < max(state["numRowsTotal"] for p in progress for state in json.loads(p.json)["stateOperators"]) <= 2 * USER_SHARES + 2
     (bucket,) = spark.read.parquet(f"{out}/history").collect()
     assert (bucket["users_feed"], bucket["users_messages"], bucket["likes"], bucket["views"], bucket["messages"]) == (300, 200, 300, 600, 250)
+
+
+def test_activity_load_shuffles_its_rows_once(spark):
+    rows = activity_rows(feed_rows(spark, [(1, "view", "2024-03-01 10:00:00")] * 2), message_rows(spark, [(9, 9, "2024-03-01 10:00:00")]))
+    new = ActivityBatchWriter(new_work_dir(spark, "test"), new_work_dir(spark, "test")).new_rows(rows.drop("valid"), "first")
+    assert new._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert new.count() == 2
