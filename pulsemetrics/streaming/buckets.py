@@ -1,9 +1,9 @@
 """Streaming quarter-hour buckets of both logs, emitted once each bucket has closed.
 
 Both logs are tagged and unioned, an event-time watermark on each bounds lateness, and exact
-distinct users come from a two-level aggregate: first a set of users per (bucket, log, share
-of the users), then their sizes per bucket. So state has a few rows for each open bucket, not
-one for each of its users, and no set holds all users of a busy bucket. Append mode emits a
+distinct users come from a two-level aggregate: first a set of users per slot (bucket, log and
+share of the users), then their sizes per bucket. So state has a few rows for each open bucket,
+not one for each of its users, and no set holds all users of a busy bucket. Append mode emits a
 bucket once, after the watermark passes its end.
 
 Watermarks need ``TIMESTAMP`` values, so the zone-free log times are mapped to the
@@ -44,30 +44,35 @@ def read_log_stream(spark: SparkSession, folder: str, table: str, kind: str, max
     return reader.option("pathGlobFilter", files).parquet(folder)
 
 
+def _slotted(log: DataFrame, is_feed: bool, like: Column, view: Column, delay: str, minutes: int) -> DataFrame:
+    """What the buckets need of a log, with the ``slot`` of each row; rows without a time are left out.
+
+    A slot is one of the last microseconds of a bucket and stands for one share of the users of
+    one log. A task with many groups of sets sorts its rows by the grouping keys, and a single
+    timestamp is sorted several times faster than a window with further columns.
+    """
+    rows = log.where(F.col("time").isNotNull())
+    length = minutes * 60_000_000
+    micros = F.unix_micros(ntz_to_instant("time"))
+    share = F.pmod(F.xxhash64("user_id"), F.lit(USER_SHARES)) + (0 if is_feed else USER_SHARES)
+    slot = F.timestamp_micros(micros - F.pmod(micros, F.lit(length)) + length - 1 - share)
+    rows = rows.select(slot.alias("slot"), F.lit(is_feed).alias("is_feed"), "user_id", like.alias("like"), view.alias("view"))
+    # Watermarks count in milliseconds, and slots lie in the last one of their bucket. The longer
+    # delay takes the watermark back to the start of the latest bucket, less the delay asked for.
+    return rows.withWatermark("slot", f"{delay} {minutes} minutes -1 milliseconds")
+
+
 def bucket_stream(feed: DataFrame, messages: DataFrame, delay: str = "49 hours", minutes: int = 15) -> DataFrame:
     """The streaming bucket table: one row per closed bucket active in both logs.
 
     Rows landing more than ``delay`` behind the latest event time seen may be dropped.
     """
-    f = feed.select(
-        F.lit("feed").alias("log"),
-        "user_id",
-        ntz_to_instant("time").alias("event_ts"),
-        is_like().cast("int").alias("like"),
-        is_view().cast("int").alias("view"),
-    )
-    m = messages.select(
-        F.lit("message").alias("log"),
-        "user_id",
-        ntz_to_instant("time").alias("event_ts"),
-        F.lit(0).alias("like"),
-        F.lit(0).alias("view"),
-    )
     # One watermark per log; Spark keeps the minimum, so a log that runs ahead never
     # makes the other log's rows look late.
-    events = f.withWatermark("event_ts", delay).unionByName(m.withWatermark("event_ts", delay))
-    share = F.pmod(F.xxhash64("user_id"), F.lit(USER_SHARES)).alias("share")
-    per_share = events.groupBy(F.window("event_ts", f"{minutes} minutes").alias("bucket"), "log", share).agg(
+    f = _slotted(feed, True, is_like().cast("int"), is_view().cast("int"), delay, minutes)
+    m = _slotted(messages, False, F.lit(0), F.lit(0), delay, minutes)
+    per_slot = f.unionByName(m).groupBy("slot").agg(
+        F.max("is_feed").alias("is_feed"),
         F.collect_set("user_id").alias("users"),
         # Rows without a user count as one more user.
         F.max(F.col("user_id").isNull().cast("int")).alias("unnamed"),
@@ -75,14 +80,14 @@ def bucket_stream(feed: DataFrame, messages: DataFrame, delay: str = "49 hours",
         F.sum(F.coalesce("view", F.lit(0))).alias("views"),
         F.count(F.lit(1)).alias("rows"),
     )
-    per_share = per_share.withColumn("users", F.size("users") + F.col("unnamed"))
-    is_feed = F.col("log") == "feed"
-    is_msg = F.col("log") == "message"
+    per_slot = per_slot.withColumn("users", F.size("users") + F.col("unnamed"))
+    is_feed = F.col("is_feed")
+    is_msg = ~is_feed
 
     def total(log: Column, column: str) -> Column:
         return F.sum(F.when(log, F.col(column)).otherwise(0)).cast("long").alias(column)
 
-    per_bucket = per_share.groupBy(F.window(F.window_time("bucket"), f"{minutes} minutes").alias("bucket")).agg(
+    per_bucket = per_slot.groupBy(F.window("slot", f"{minutes} minutes").alias("bucket")).agg(
         total(is_feed, "users").alias("users_feed"),
         total(is_msg, "users").alias("users_messages"),
         total(is_feed, "likes"),

@@ -1,6 +1,7 @@
 """Streaming jobs over logs stored as files, as folders and by date, and the activity load."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,32 @@ def test_buckets_of_many_users_keep_few_rows_of_state(spark):
     assert (bucket["users_feed"], bucket["users_messages"], bucket["likes"], bucket["views"], bucket["messages"]) == (300, 200, 300, 600, 250)
 
 
+def test_users_of_a_bucket_are_grouped_by_a_single_timestamp(spark):
+    """Times on both edges of a bucket, rows without a time or a user, and a user repeated in both logs."""
+    times = ["2024-03-01 10:00:00", "2024-03-01 10:14:59.999999", "2024-03-01 10:15:00"]
+    feed = feed_rows(spark, [(user, "view", time) for user in (1, 1, 2) for time in times])
+    feed = feed.unionByName(feed.limit(1).withColumn("time", F.lit(None).cast("timestamp_ntz"))).unionByName(feed.withColumn("user_id", F.lit(None).cast("long")))
+    found = bucket_stream(feed, message_rows(spark, [(1, 9, time) for time in times]))
+    keys = re.findall(r"ObjectHashAggregate\(keys=\[([^\]]*)\]", found._jdf.queryExecution().executedPlan().toString())
+    assert keys and all(re.fullmatch(r"slot#\d+(-T\w+)?", key) for key in keys)
+    assert [(r["hm"], r["users_feed"], r["users_messages"], r["views"], r["messages"]) for r in found.orderBy("ts").collect()] == [
+        ("10:00", 3, 1, 12, 2),
+        ("10:15", 3, 1, 6, 1),
+    ]
+
+
+def test_buckets_close_when_the_delay_has_passed(spark):
+    """The latest event is at 12:07, so with a delay of half an hour 11:15 is the last closed bucket."""
+    folder, out = new_work_dir(spark, "test"), new_work_dir(spark, "test")
+    times = [f"2024-03-01 {time}:00" for time in ("11:00", "11:15", "11:29", "11:30", "12:07")]
+    feed_rows(spark, [(1, "view", time) for time in times]).write.parquet(table_path(folder, "feed_actions"))
+    message_rows(spark, [(1, 2, time) for time in times]).write.parquet(table_path(folder, "message_actions"))
+    query = start_bucket_history(bucket_stream(*streams._logs(spark, folder), "30 minutes"), f"{out}/history", f"{out}/checkpoint")
+    query.processAllAvailable()
+    query.stop()
+    assert sorted((r["hm"], r["views"]) for r in spark.read.parquet(f"{out}/history").collect()) == [("11:00", 1), ("11:15", 2)]
+
+
 def test_activity_load_shuffles_its_rows_once(spark):
     rows = activity_rows(feed_rows(spark, [(1, "view", "2024-03-01 10:00:00")] * 2), message_rows(spark, [(9, 9, "2024-03-01 10:00:00")]))
     new = ActivityBatchWriter(new_work_dir(spark, "test"), new_work_dir(spark, "test")).new_rows(rows.drop("valid"), "first")
